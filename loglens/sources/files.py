@@ -29,7 +29,7 @@ def write_report(df: DataFrame, path: str, key: str, *values: str) -> None:
     """Write a report as sorted ``key<TAB>value`` text lines; fail if ``path`` exists.
 
     Text output has no header, quoting or escaping, so keys holding quotes,
-    tabs-free text and non-ASCII are written byte for byte.
+    spaces and non-ASCII are written byte for byte.
     """
     report_lines(df, key, *values).write.mode("errorifexists").text(path)
 
@@ -44,8 +44,12 @@ def overwrite_report(df: DataFrame, path: str, key: str, *values: str) -> None:
 
 
 def read_report(spark: SparkSession, path: str, key: str, value: str, value_type: str = "bigint") -> DataFrame:
-    """Read a written two-column report back as (key, value) rows."""
-    parts = F.split(F.col("value"), "\t", 2)
+    """Read a written two-column report back as (key, value) rows.
+
+    The measure follows the last TAB, so keys may hold TABs themselves.
+    """
+    line = F.col("value")
     return read_lines(spark, path).select(
-        F.get(parts, 0).alias(key), F.get(parts, 1).cast(value_type).alias(value)
+        F.regexp_extract(line, r"(?s)^(.*)\t[^\t]*$", 1).alias(key),
+        F.regexp_extract(line, r"\t([^\t]*)$", 1).cast(value_type).alias(value),
     )
