@@ -109,13 +109,17 @@ def event_time(time_local: Column) -> Column:
 
 
 def day_bucket(ts: Column) -> Column:
-    """Day bucket ``yyyy-MM-dd`` of a TIMESTAMP_NTZ value."""
-    return F.date_format(ts, "yyyy-MM-dd")
+    """Day bucket ``yyyy-MM-dd`` of a TIMESTAMP_NTZ value.
+
+    Built from the date part, not ``date_format``: formatting a TIMESTAMP_NTZ
+    goes through the session time zone and moves times in a daylight-saving gap.
+    """
+    return ts.cast("date").cast("string")
 
 
 def hour_bucket(ts: Column) -> Column:
-    """Date-and-hour bucket ``yyyy-MM-dd:HH`` of a TIMESTAMP_NTZ value."""
-    return F.date_format(ts, "yyyy-MM-dd:HH")
+    """Date-and-hour bucket ``yyyy-MM-dd:HH`` of a TIMESTAMP_NTZ value (zone-independent)."""
+    return F.concat(day_bucket(ts), F.lit(":"), F.lpad(F.hour(ts).cast("string"), 2, "0"))
 
 
 def zone_offset_seconds(tokens: Column) -> Column:

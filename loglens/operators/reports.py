@@ -329,7 +329,7 @@ def filled_hourly_views(hourly: DataFrame) -> DataFrame:
     bounds = hourly.agg(F.min(_hour_start()).alias("lo"), F.max(_hour_start()).alias("hi"))
     series = bounds.select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
-    ).select(F.date_format("hour_start", "yyyy-MM-dd:HH").alias("hour"), "hour_start")
+    ).select(fx.hour_bucket(F.col("hour_start")).alias("hour"), "hour_start")
     return series.join(hourly, "hour", "left").select(
         "hour", "hour_start", F.coalesce("page_views", F.lit(0)).cast("bigint").alias("page_views")
     )
@@ -374,7 +374,7 @@ def peak_hour_per_day(hourly: DataFrame) -> DataFrame:
 def day_over_day_views(daily: DataFrame) -> DataFrame:
     """Daily page views with the change from the previous calendar day (null if absent)."""
     previous = daily.select(
-        F.date_format(F.date_add(F.to_date("day"), 1), "yyyy-MM-dd").alias("day"),
+        F.date_add(F.to_date("day"), 1).cast("string").alias("day"),
         F.col("page_views").alias("previous_views"),
     )
     joined = daily.join(previous, "day", "left")

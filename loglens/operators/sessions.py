@@ -68,7 +68,7 @@ def sessions(
 def utc_date(ts) -> "F.Column":
     """The UTC calendar date of a TIMESTAMP as ``yyyy-MM-dd``, whatever the session zone."""
     days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
-    return F.date_format(F.date_from_unix_date(days), "yyyy-MM-dd")
+    return F.date_from_unix_date(days).cast("string")
 
 
 def session_stats_by_day(sessions_df: DataFrame) -> DataFrame:
