@@ -91,19 +91,20 @@ def event_time(time_local: Column) -> Column:
 
     The field must be exactly ``d/Mon/yyyy:HH:mm:ss`` with an English three-letter
     month (any case).  Impossible dates such as 30 February give null.  The zone
-    offset is not part of the field, and no session time zone is involved.
+    offset is not part of the field, and no session time zone is involved.  A
+    one-digit day is padded so every part sits at a fixed position.
     """
-    parts = F.split(time_local, "[/:]")
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.get(parts, 1)))
+    t = F.when(F.substring(time_local, 2, 1) == "/", F.concat(F.lit("0"), time_local)).otherwise(time_local)
+    month_at = F.instr(F.lit("".join(MONTHS)), F.lower(F.substring(t, 4, 3)))
     return F.when(
-        time_local.rlike(_TIME_SHAPE) & (month > 0),
+        time_local.rlike(_TIME_SHAPE) & (month_at % 3 == 1),
         F.try_make_timestamp_ntz(
-            years=F.get(parts, 2).cast("int"),
-            months=month.cast("int"),
-            days=F.get(parts, 0).cast("int"),
-            hours=F.get(parts, 3).cast("int"),
-            mins=F.get(parts, 4).cast("int"),
-            secs=F.get(parts, 5).cast("decimal(16,6)"),
+            years=F.substring(t, 8, 4).cast("int"),
+            months=((month_at + 2) / 3).cast("int"),
+            days=F.substring(t, 1, 2).cast("int"),
+            hours=F.substring(t, 13, 2).cast("int"),
+            mins=F.substring(t, 16, 2).cast("int"),
+            secs=F.substring(t, 19, 2).cast("decimal(16,6)"),
         ),
     )
 

@@ -19,7 +19,7 @@ from loglens.operators import reports as rp
 from loglens.operators import text as tx
 from loglens.operators.records import ensure, parse_access_log
 from loglens.sources.files import overwrite_report, read_lines, read_report
-from loglens.sources.tables import read_table, scratch_dir
+from loglens.sources.tables import read_table, scratch_dir, spread_scan
 
 # Report folder name -> (report operator, key column, measure column).
 LOG_REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str, str]] = {
@@ -39,9 +39,9 @@ def load_lines(spark: SparkSession, source, input_format: str = "text") -> DataF
     if isinstance(source, DataFrame):
         return source.select("value")
     if input_format == "text":
-        return read_lines(spark, source)
+        return spread_scan(read_lines(spark, source))
     if input_format == "parquet":
-        return spark.read.parquet(source).select("value")
+        return spread_scan(spark.read.parquet(source).select("value"))
     raise ValueError(f"unknown input format {input_format!r}")
 
 

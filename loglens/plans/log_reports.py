@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.operators import records as rec
 from loglens.operators import reports as rp
 from loglens.operators.ordering import with_position
-from loglens.sources.tables import read_table
+from loglens.sources.tables import read_table, spread_scan
 
 LINE_ID = ["file_name", "line_no", "arrived_at"]
 
 
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw access-log table: file_name, line_no, arrived_at, value."""
-    return read_table(spark, tables_dir, "access_lines")
+    return spread_scan(read_table(spark, tables_dir, "access_lines"))
 
 
 def access_records(spark: SparkSession, tables_dir: str, **options) -> DataFrame:

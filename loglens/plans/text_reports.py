@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from loglens.operators import sketches as sk
 from loglens.operators import text as tx
-from loglens.sources.tables import read_table
+from loglens.sources.tables import read_table, spread_scan
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines")
+    """The corpus table: file_name, line_no, value."""
+    return spread_scan(read_table(spark, tables_dir, "text_lines"))
 
 
 def tokenize_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
