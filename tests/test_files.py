@@ -72,3 +72,16 @@ def test_log_reports_subset_and_rerun(spark, tmp_dir):
     assert rows[("ip", "2024-03-01")] == 2
     assert rows[("domainip", "x.example.org")] == 1
     assert {k[0] for k in rows} == set(LOG_REPORTS)
+
+
+def test_command_line_jobs(spark, tmp_dir):
+    from loglens.__main__ import main
+
+    src = os.path.join(tmp_dir, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "access.log"), "w") as fh:
+        fh.write("\n".join(LINES) + "\n")
+    assert main(["reports", src, os.path.join(tmp_dir, "r"), "--only", "pv"], spark=spark) == 0
+    assert _data_text(os.path.join(tmp_dir, "r", "pv")) == "2024-03-01\t2\n"
+    assert main(["wordcount", src, os.path.join(tmp_dir, "w")], spark=spark) == 0
+    assert "broken\t1\n" in _data_text(os.path.join(tmp_dir, "w"))
