@@ -28,6 +28,53 @@ def _chain(df: DataFrame, group: list[str], start: str, end: str, gap_micros: in
     )
 
 
+def merge_pieces(pieces: DataFrame, gap_micros: int = IDLE_GAP_MICROS) -> DataFrame:
+    """Chain session pieces (client, s, e, n, b) of one client into sessions.
+
+    Pieces are ordered by start; a piece starting more than the gap after the
+    latest end so far opens a new session.  Pieces may be single requests,
+    chunk-level sessions or sessions stored earlier, so the same rule merges
+    new requests into known sessions.
+    """
+    chained = _chain(pieces.select("client", "s", "e", "n", "b"), ["client"], "s", "e", gap_micros)
+    return chained.groupBy("client", "_run").agg(
+        F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n"), F.sum("b").alias("b")
+    ).drop("_run")
+
+
+def pieces_to_sessions(merged: DataFrame, client: str = "remote_addr") -> DataFrame:
+    """Sessions in output form from merged pieces."""
+    return merged.select(
+        F.col("client").alias(client),
+        F.timestamp_micros("s").alias("session_start"),
+        F.timestamp_micros("e").alias("session_end"),
+        F.col("n").cast("bigint").alias("requests"),
+        F.coalesce(F.col("b"), F.lit(0)).cast("bigint").alias("bytes_sent"),
+    )
+
+
+def sessions_to_pieces(sessions_df: DataFrame, client: str = "remote_addr") -> DataFrame:
+    """Stored sessions as pieces, ready to merge with new requests."""
+    return sessions_df.select(
+        F.col(client).alias("client"),
+        F.unix_micros("session_start").alias("s"),
+        F.unix_micros("session_end").alias("e"),
+        F.col("requests").alias("n"),
+        F.col("bytes_sent").alias("b"),
+    )
+
+
+def request_pieces(
+    requests: DataFrame, client: str = "remote_addr", instant: str = "event_instant", bytes_col: str = "bytes_sent"
+) -> DataFrame:
+    """Timed requests as one-point pieces."""
+    t = F.unix_micros(F.col(instant))
+    return requests.where(F.col(instant).isNotNull()).select(
+        F.col(client).alias("client"), t.alias("s"), t.alias("e"), F.lit(1).cast("bigint").alias("n"),
+        F.col(bytes_col).alias("b"),
+    )
+
+
 def sessions(
     requests: DataFrame,
     client: str = "remote_addr",
@@ -40,29 +87,14 @@ def sessions(
     Consecutive requests at most ``gap_micros`` apart share a session (exactly
     the gap stays in); equal instants always do.
     """
-    base = requests.where(F.col(instant).isNotNull()).select(
-        F.col(client).alias("client"),
-        F.unix_micros(F.col(instant)).alias("t"),
-        F.col(bytes_col).alias("b"),
-    ).withColumn("chunk", F.floor(F.col("t") / F.lit(3_600_000_000)))
-    local = _chain(base, ["client", "chunk"], "t", "t", gap_micros)
-    pieces = local.groupBy("client", "chunk", "_run").agg(
-        F.min("t").alias("s"),
-        F.max("t").alias("e"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum("b").alias("b"),
+    points = request_pieces(requests, client, instant, bytes_col).withColumn(
+        "chunk", F.floor(F.col("s") / F.lit(3_600_000_000))
     )
-    chained = _chain(pieces.select("client", "s", "e", "n", "b"), ["client"], "s", "e", gap_micros)
-    merged = chained.groupBy("client", "_run").agg(
+    local = _chain(points, ["client", "chunk"], "s", "e", gap_micros)
+    pieces = local.groupBy("client", "chunk", "_run").agg(
         F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n"), F.sum("b").alias("b")
     )
-    return merged.select(
-        F.col("client").alias(client),
-        F.timestamp_micros("s").alias("session_start"),
-        F.timestamp_micros("e").alias("session_end"),
-        F.col("n").cast("bigint").alias("requests"),
-        F.coalesce(F.col("b"), F.lit(0)).cast("bigint").alias("bytes_sent"),
-    )
+    return pieces_to_sessions(merge_pieces(pieces, gap_micros), client)
 
 
 def utc_date(ts) -> "F.Column":

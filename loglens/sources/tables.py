@@ -21,8 +21,12 @@ def spread_scan(df: DataFrame) -> DataFrame:
     parsing on one core.  Large inputs arrive in many splits and pass through
     untouched, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def checkpoint_root(spark: SparkSession) -> str:

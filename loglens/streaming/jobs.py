@@ -177,34 +177,50 @@ SESSION_SCHEMA = "remote_addr string, session_start timestamp, session_end times
 
 
 def client_sessions(
-    lines: DataFrame, requests_table: str, sessions_table: str, checkpoint: str, trigger_once: bool = False
+    lines: DataFrame, keys_table: str, sessions_table: str, checkpoint: str, trigger_once: bool = False
 ) -> StreamingQuery:
     """Sessionise clients continuously; late lines may extend or merge earlier sessions.
 
-    Each micro-batch stores its not-yet-seen valid, timed lines (one per file
-    and line) in ``requests_table``, then recomputes the sessions of every
-    client the batch mentions from all of that client's stored requests and
-    stores them as the client's current sessions.
+    Each micro-batch keeps only lines whose (file, line) key no earlier batch
+    stored, then chains their valid, timed requests with the stored sessions
+    of the clients they belong to (sessions are mergeable intervals), and
+    stores those clients' new session lists.  Work per batch grows with the
+    batch and the touched clients' session counts, not their request history.
+    Everything read is filtered to earlier batch ids, so a replayed batch
+    recomputes exactly what its first attempt wrote.
     """
-    from loglens.operators.sessions import sessions
+    from loglens.operators.sessions import (
+        merge_pieces,
+        pieces_to_sessions,
+        request_pieces,
+        sessions_to_pieces,
+    )
     from loglens.operators.shipping import LINE_KEY, dedupe_access_lines
     from loglens.sources.tables import checkpoint_root, path_exists
+    from loglens.streaming.tables import read_latest_groups
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checkpoint_root(spark)
-        lines_once = dedupe_access_lines(batch).withColumnRenamed("first_arrived_at", "arrived_at")
-        records = ensure(parse_access_log(lines_once, with_zone=True).where(F.col("valid")), "event_instant", "bytes_sent")
-        timed = records.where(F.col("event_instant").isNotNull()).select(
-            *LINE_KEY, "remote_addr", "event_instant", "bytes_sent"
-        ).checkpoint()
-        fresh = timed
-        if path_exists(spark, requests_table):
-            fresh = timed.join(spark.read.parquet(requests_table).select(*LINE_KEY), LINE_KEY, "left_anti")
-        fresh.write.mode("append").parquet(requests_table)
-        touched = timed.select("remote_addr").distinct()
-        history = spark.read.parquet(requests_table).join(touched, "remote_addr", "left_semi")
-        write_batch(sessions(history), batch_id, sessions_table)
+        fresh = dedupe_access_lines(batch)
+        if path_exists(spark, keys_table):
+            seen = spark.read.schema("file_name string, line_no bigint, batch_id bigint").parquet(keys_table)
+            fresh = fresh.join(seen.where(F.col("batch_id") < batch_id).select(*LINE_KEY), LINE_KEY, "left_anti")
+        fresh = fresh.checkpoint()
+        write_batch(fresh.select(*LINE_KEY), batch_id, keys_table)
+        records = ensure(
+            parse_access_log(fresh.withColumnRenamed("first_arrived_at", "arrived_at"), with_zone=True)
+            .where(F.col("valid")),
+            "event_instant",
+            "bytes_sent",
+        )
+        new_pieces = request_pieces(records)
+        pieces = new_pieces
+        if path_exists(spark, sessions_table):
+            stored = read_latest_groups(spark, sessions_table, "remote_addr", SESSION_SCHEMA, before=batch_id)
+            touched = new_pieces.select(F.col("client").alias("remote_addr")).distinct()
+            pieces = pieces.unionByName(sessions_to_pieces(stored.join(touched, "remote_addr", "left_semi")))
+        write_batch(pieces_to_sessions(merge_pieces(pieces)), batch_id, sessions_table)
 
     return _start(lines.writeStream.foreachBatch(store), checkpoint, trigger_once)
 

@@ -61,8 +61,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-def read_latest_groups(spark: SparkSession, path: str, key: str, schema: str) -> DataFrame:
-    """Current rows of a table whose batches replace every row of the keys they hold."""
+def read_latest_groups(
+    spark: SparkSession, path: str, key: str, schema: str, before: int | None = None
+) -> DataFrame:
+    """Current rows of a table whose batches replace every row of the keys they hold.
+
+    With ``before``, only batches with a smaller id count: the state as it was
+    when that batch started.
+    """
     rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
     newest = rows.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
     return rows.join(newest, [key, "batch_id"]).drop("batch_id")
