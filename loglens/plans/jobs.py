@@ -15,23 +15,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import districts as dt
-from loglens.operators import reports as rp
 from loglens.operators import text as tx
 from loglens.operators.records import ensure, parse_access_log
 from loglens.sources.files import overwrite_report, read_lines, read_report
 from loglens.sources.tables import read_table, scratch_dir, spread_scan
 
-# Report folder name -> (report operator, key column, measure column).
+# Report folder name -> (report over the traffic rollup, key column, measure column).
 LOG_REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str, str]] = {
-    "pv": (rp.page_views_by_day, "day", "page_views"),
-    "time": (rp.page_views_by_hour, "hour", "page_views"),
-    "browser": (rp.page_views_by_agent, "agent", "page_views"),
-    "bytes": (rp.bytes_by_day, "day", "bytes_sent"),
-    "ip": (rp.unique_ips_by_day, "day", "unique_ips"),
-    "domainip": (rp.unique_ips_by_referrer, "referrer_domain", "unique_ips"),
+    "pv": (lambda r: _timed(r).groupBy("day").agg(_views()), "day", "page_views"),
+    "time": (lambda r: _timed(r).groupBy("hour").agg(_views()), "hour", "page_views"),
+    "browser": (lambda r: r.groupBy("agent").agg(_views()), "agent", "page_views"),
+    "bytes": (
+        lambda r: _timed(r).groupBy("day").agg(F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes_sent")),
+        "day",
+        "bytes_sent",
+    ),
+    "ip": (
+        lambda r: _timed(r).groupBy("day").agg(F.count_distinct("remote_addr").alias("unique_ips")),
+        "day",
+        "unique_ips",
+    ),
+    "domainip": (
+        lambda r: r.groupBy("referrer_domain").agg(F.count_distinct("remote_addr").alias("unique_ips")),
+        "referrer_domain",
+        "unique_ips",
+    ),
 }
 
-_REPORT_COLUMNS = ["remote_addr", "http_user_agent", "day", "hour", "bytes_sent", "referrer_domain", "valid"]
+
+def _timed(rollup: DataFrame) -> DataFrame:
+    return rollup.where(F.col("hour").isNotNull())
+
+
+def _views():
+    return F.sum("views").cast("bigint").alias("page_views")
+
+
+def traffic_rollup(records: DataFrame) -> DataFrame:
+    """Valid traffic pre-aggregated per (hour, day, agent, referrer domain, address).
+
+    Every one of the six reports is an exact roll-up of these rows (views and
+    non-null byte sums add up; distinct addresses per day or per domain are
+    distinct addresses of the rows), and there are far fewer of them than log
+    lines, so they are what the job keeps between reports.  Untimed rows keep
+    a null hour and day: the agent and domain reports count them.
+    """
+    valid = ensure(records.where(F.col("valid")), "day", "hour", "bytes_sent", "referrer_domain")
+    return valid.groupBy(
+        "hour", "day", F.col("http_user_agent").alias("agent"), "referrer_domain", "remote_addr"
+    ).agg(F.count(F.lit(1)).alias("views"), F.sum("bytes_sent").alias("bytes"))
 
 
 def load_lines(spark: SparkSession, source, input_format: str = "text") -> DataFrame:
@@ -54,27 +86,25 @@ def run_log_reports(
 ) -> list[str]:
     """Write the chosen traffic reports (default: all six) as sibling folders of ``output_root``.
 
-    The input is read and parsed once: the valid records, narrowed to the
-    columns the reports use, are persisted (memory, then disk) and feed every
-    report.  Each report folder is replaced as a whole; its ``_SUCCESS`` marker
+    The input is read and parsed once into the traffic rollup, which is
+    persisted (memory, then disk) and feeds every report.  Each report folder is replaced as a whole; its ``_SUCCESS`` marker
     appears only when its write completed.  Returns the folders written.
     """
     names = list(LOG_REPORTS) if reports is None else list(reports)
     unknown = [n for n in names if n not in LOG_REPORTS]
     if unknown:
         raise ValueError(f"unknown reports {unknown}; choose from {list(LOG_REPORTS)}")
-    records = parse_access_log(load_lines(spark, source, input_format)).where(F.col("valid"))
-    records = ensure(records, "day", "hour", "bytes_sent", "referrer_domain").select(*_REPORT_COLUMNS)
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    rollup = traffic_rollup(parse_access_log(load_lines(spark, source, input_format)))
+    rollup = rollup.persist(StorageLevel.MEMORY_AND_DISK)
     written = []
     try:
         for name in names:
             report, key, value = LOG_REPORTS[name]
             path = f"{output_root.rstrip('/')}/{name}"
-            overwrite_report(report(records), path, key, value)
+            overwrite_report(report(rollup), path, key, value)
             written.append(path)
     finally:
-        records.unpersist()
+        rollup.unpersist()
     return written
 
 
