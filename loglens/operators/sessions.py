@@ -1,12 +1,12 @@
 """Client sessions: runs of requests separated by more than an idle gap.
 
-Sessionising one client means ordering its requests in time.  A crawler may
-send a tenth of all lines, so ordering each client's whole history in one task
-does not scale.  Requests are first sessionised within (client, hour) chunks,
-in parallel, and the chunk-level sessions, far fewer than requests for a busy
-client, are then chained across chunks with the same gap rule.  The result is
-identical to a single ordered pass, because a gap longer than the idle limit
-splits sessions no matter where chunk edges fall.
+Sessionising a client means ordering its requests in time, and a crawler may
+send a large share of all lines.  Time is cut into chunks as long as the idle
+gap: two requests of a client inside one chunk are less than a gap apart, so
+they always share a session.  Requests therefore first collapse, by plain
+partial aggregation, into one piece per (client, chunk); only those pieces,
+bounded per client by the time span divided by the gap, are ordered and
+chained with the gap rule.  The result equals a single ordered pass.
 """
 
 from __future__ import annotations
@@ -65,14 +65,20 @@ def sessions_to_pieces(sessions_df: DataFrame, client: str = "remote_addr") -> D
 
 
 def request_pieces(
-    requests: DataFrame, client: str = "remote_addr", instant: str = "event_instant", bytes_col: str = "bytes_sent"
+    requests: DataFrame,
+    client: str = "remote_addr",
+    instant: str = "event_instant",
+    bytes_col: str = "bytes_sent",
+    gap_micros: int = IDLE_GAP_MICROS,
 ) -> DataFrame:
-    """Timed requests as one-point pieces."""
+    """Timed requests collapsed into one piece per (client, gap-long chunk of time)."""
     t = F.unix_micros(F.col(instant))
-    return requests.where(F.col(instant).isNotNull()).select(
-        F.col(client).alias("client"), t.alias("s"), t.alias("e"), F.lit(1).cast("bigint").alias("n"),
-        F.col(bytes_col).alias("b"),
+    points = requests.where(F.col(instant).isNotNull()).select(
+        F.col(client).alias("client"), t.alias("t"), F.col(bytes_col).alias("b")
     )
+    return points.groupBy("client", F.floor(F.col("t") / F.lit(gap_micros)).alias("chunk")).agg(
+        F.min("t").alias("s"), F.max("t").alias("e"), F.count(F.lit(1)).alias("n"), F.sum("b").alias("b")
+    ).drop("chunk")
 
 
 def sessions(
@@ -87,13 +93,7 @@ def sessions(
     Consecutive requests at most ``gap_micros`` apart share a session (exactly
     the gap stays in); equal instants always do.
     """
-    points = request_pieces(requests, client, instant, bytes_col).withColumn(
-        "chunk", F.floor(F.col("s") / F.lit(3_600_000_000))
-    )
-    local = _chain(points, ["client", "chunk"], "s", "e", gap_micros)
-    pieces = local.groupBy("client", "chunk", "_run").agg(
-        F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n"), F.sum("b").alias("b")
-    )
+    pieces = request_pieces(requests, client, instant, bytes_col, gap_micros)
     return pieces_to_sessions(merge_pieces(pieces, gap_micros), client)
 
 
