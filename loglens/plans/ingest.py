@@ -43,11 +43,11 @@ PARSED_COLUMNS = [
 ]
 QUARANTINE_SCHEMA = T.StructType(
     [
-        T.StructField("file_name", T.StringType()),
         T.StructField("line_no", T.LongType()),
         T.StructField("first_arrived_at", T.TimestampType()),
         T.StructField("value", T.StringType()),
         T.StructField("reason", T.StringType()),
+        T.StructField("file_name", T.StringType()),
     ]
 )
 SUMMARY_SCHEMA = T.StructType(
@@ -73,9 +73,8 @@ def parse_deduplicated(deduped: DataFrame) -> DataFrame:
 def _write_split(records: DataFrame, table_path: str, quarantine_path: str, mode: str) -> None:
     """Write valid records to the day-partitioned table and invalid lines to the quarantine."""
     records.where(F.col("valid")).select(*PARSED_COLUMNS).write.mode(mode).partitionBy("day").parquet(table_path)
-    records.where(~F.col("valid")).select("file_name", "line_no", "first_arrived_at", "value", "reason").write.mode(
-        mode
-    ).parquet(quarantine_path)
+    invalid = records.where(~F.col("valid")).select("file_name", "line_no", "first_arrived_at", "value", "reason")
+    invalid.repartition("file_name").write.mode(mode).partitionBy("file_name").parquet(quarantine_path)
 
 
 def read_parsed_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -84,7 +83,10 @@ def read_parsed_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+    """The quarantine (partitioned by file name): file_name, line_no, first_arrived_at, value, reason."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select(
+        "file_name", "line_no", "first_arrived_at", "value", "reason"
+    )
 
 
 def write_parsed_log(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
@@ -96,32 +98,68 @@ def write_parsed_log(lines: DataFrame, table_path: str, quarantine_path: str) ->
     _write_split(records, table_path, quarantine_path, "overwrite")
 
 
-def stored_keys(spark: SparkSession, table_path: str, quarantine_path: str) -> DataFrame | None:
-    """(file_name, line_no) of every line already stored, valid or quarantined."""
+# Largest number of distinct values used as a literal partition filter.
+PRUNING_LIST_MAX = 10_000
+
+
+def _bounded_values(df: DataFrame, column: str, bound: int = PRUNING_LIST_MAX) -> list | None:
+    """The distinct values of ``column`` if there are at most ``bound`` of them, else None."""
+    values = [r[0] for r in df.select(column).distinct().limit(bound + 1).collect()]
+    return values if len(values) <= bound else None
+
+
+def _in_partitions(df: DataFrame, column: str, values: list | None) -> DataFrame:
+    """Filter on a partition column to the given values (nulls included); all rows when None."""
+    if values is None:
+        return df
+    present = [v for v in values if v is not None]
+    cond = F.col(column).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(column).isNull()
+    return df.where(cond)
+
+
+def stored_keys_for(
+    spark: SparkSession, table_path: str, quarantine_path: str, batch_records: DataFrame
+) -> DataFrame | None:
+    """(file_name, line_no) of lines already stored that could repeat a line of the batch.
+
+    All copies of a line carry the same text, hence the same parsed day and
+    file name.  The record table is partitioned by day and the quarantine by
+    file name, and each is read only for the batch's days or file names, as a
+    literal partition filter: the check grows with the batch, not with the
+    stored tables.  Days are bounded by the calendar span; file names are used
+    while there are at most ``PRUNING_LIST_MAX``, beyond that the whole key
+    columns are scanned.
+    """
     frames = []
     if path_exists(spark, table_path):
-        frames.append(read_parsed_table(spark, table_path).select(*LINE_KEY))
+        days = _bounded_values(batch_records.where(F.col("valid")), "day")
+        stored = _in_partitions(read_parsed_table(spark, table_path), "day", days)
+        frames.append(stored.select(*LINE_KEY))
     if path_exists(spark, quarantine_path):
-        frames.append(read_quarantine(spark, quarantine_path).select(*LINE_KEY))
+        files = _bounded_values(batch_records.where(~F.col("valid")), "file_name")
+        frames.append(_in_partitions(read_quarantine(spark, quarantine_path), "file_name", files).select(*LINE_KEY))
     if not frames:
         return None
     return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
 
 
 def append_new_lines(spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Add the lines of ``batch`` whose key is not stored yet; returns the new records (lazy).
+    """Add the lines of ``batch`` whose key is not stored yet; returns the new records.
 
-    Copies within the batch collapse to their first arrival.  Replaying a batch
-    after a crash adds only what the crash left out.
+    Copies within the batch collapse to their first arrival.  The stored tables
+    themselves are the record of what was ingested, so replaying a batch after
+    a crash at any point adds exactly the lines the crash left out.
     """
     checkpoint_root(spark)
-    deduped = dedupe_access_lines(batch)
-    known = stored_keys(spark, table_path, quarantine_path)
+    records = parse_deduplicated(dedupe_access_lines(batch)).checkpoint()
+    known = stored_keys_for(spark, table_path, quarantine_path, records)
     if known is not None:
-        deduped = deduped.join(known, LINE_KEY, "left_anti")
+        records = records.join(known, LINE_KEY, "left_anti")
     # Materialised before the appends: recomputing it afterwards would find its
     # own keys stored and come out empty.
-    records = parse_deduplicated(deduped).checkpoint()
+    records = records.checkpoint()
     _write_split(records, table_path, quarantine_path, "append")
     return records
 
