@@ -10,6 +10,7 @@ ledger of completed batches tells a restarted run where to resume.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,10 +72,17 @@ def parse_deduplicated(deduped: DataFrame) -> DataFrame:
 
 
 def _write_split(records: DataFrame, table_path: str, quarantine_path: str, mode: str) -> None:
-    """Write valid records to the day-partitioned table and invalid lines to the quarantine."""
-    records.where(F.col("valid")).select(*PARSED_COLUMNS).write.mode(mode).partitionBy("day").parquet(table_path)
+    """Write valid records to the day-partitioned table and invalid lines to the quarantine.
+
+    Rows are range-partitioned on (partition column, file, line) first: each
+    task writes a contiguous slice of few partitions, so files stay few and
+    large, and a busy day or file is split across tasks (keys are unique here,
+    so no single key can overload a range).
+    """
+    valid = records.where(F.col("valid")).select(*PARSED_COLUMNS)
+    valid.repartitionByRange("day", *LINE_KEY).write.mode(mode).partitionBy("day").parquet(table_path)
     invalid = records.where(~F.col("valid")).select("file_name", "line_no", "first_arrived_at", "value", "reason")
-    invalid.repartition("file_name").write.mode(mode).partitionBy("file_name").parquet(quarantine_path)
+    invalid.repartitionByRange(*LINE_KEY).write.mode(mode).partitionBy("file_name").parquet(quarantine_path)
 
 
 def read_parsed_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -92,10 +100,15 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
 def write_parsed_log(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Batch ingest of a whole log: deduplicate lines, parse, write table and quarantine.
 
-    Both outputs are replaced, so rerunning on the same input gives the same tables.
+    Both outputs are replaced, so rerunning on the same input gives the same
+    tables.  The parsed lines are kept (memory, then disk) between the two
+    writes, so the deduplicating shuffle runs once.
     """
-    records = parse_deduplicated(dedupe_access_lines(lines))
-    _write_split(records, table_path, quarantine_path, "overwrite")
+    records = parse_deduplicated(dedupe_access_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_split(records, table_path, quarantine_path, "overwrite")
+    finally:
+        records.unpersist()
 
 
 # Largest number of distinct values used as a literal partition filter.
