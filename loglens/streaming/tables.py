@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.sources.tables import path_exists
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -57,10 +56,6 @@ def read_summed(spark: SparkSession, path: str, keys: Sequence[str], schema: str
     return rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
-
-
 def read_latest_groups(
     spark: SparkSession, path: str, key: str, schema: str, before: int | None = None
 ) -> DataFrame:

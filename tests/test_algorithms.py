@@ -6,7 +6,6 @@ import datetime as dt
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from loglens.operators import districts as ds
 from loglens.operators import graph as gr

@@ -5,7 +5,6 @@ from __future__ import annotations
 import glob
 import os
 
-from pyspark.sql import functions as F
 
 from loglens.plans.jobs import LOG_REPORTS, read_log_reports, run_log_reports
 from loglens.sources.files import overwrite_report, read_lines, read_report, write_report
