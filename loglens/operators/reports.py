@@ -163,6 +163,16 @@ def referrer_page_views(records: DataFrame) -> DataFrame:
     )
 
 
+def referrer_daily_unique_ips(records: DataFrame) -> DataFrame:
+    """Page views and exact distinct addresses per day and referrer domain."""
+    return (
+        _valid_with(records, "day")
+        .transform(lambda df: ensure(df, "referrer_domain"))
+        .groupBy("day", "referrer_domain")
+        .agg(F.count(F.lit(1)).alias("page_views"), F.count_distinct("remote_addr").alias("unique_ips"))
+    )
+
+
 def top_referrers_per_day(records: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` referrer domains with most page views per day, direct traffic excluded."""
     counts = (

@@ -36,9 +36,12 @@ def merge_pieces(pieces: DataFrame, gap_micros: int = IDLE_GAP_MICROS) -> DataFr
     chunk-level sessions or sessions stored earlier, so the same rule merges
     new requests into known sessions.
     """
-    chained = _chain(pieces.select("client", "s", "e", "n", "b"), ["client"], "s", "e", gap_micros)
+    paths = [c for c in ("first", "last") if c in pieces.columns]
+    chained = _chain(pieces.select("client", "s", "e", "n", "b", *paths), ["client"], "s", "e", gap_micros)
+    ends = [F.min("first").alias("first")] if "first" in paths else []
+    ends += [F.max("last").alias("last")] if "last" in paths else []
     return chained.groupBy("client", "_run").agg(
-        F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n"), F.sum("b").alias("b")
+        F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n"), F.sum("b").alias("b"), *ends
     ).drop("_run")
 
 
@@ -70,14 +73,22 @@ def request_pieces(
     instant: str = "event_instant",
     bytes_col: str = "bytes_sent",
     gap_micros: int = IDLE_GAP_MICROS,
+    path: str | None = None,
 ) -> DataFrame:
-    """Timed requests collapsed into one piece per (client, gap-long chunk of time)."""
+    """Timed requests collapsed into one piece per (client, gap-long chunk of time).
+
+    With ``path``, pieces also carry ``first`` and ``last``: the (instant,
+    path) pairs of their earliest and latest request, ties broken by path, so
+    they merge with ``min`` and ``max`` like the times.
+    """
     t = F.unix_micros(F.col(instant))
+    extra = [F.struct(t.alias("t"), F.col(path).alias("p")).alias("tp")] if path else []
     points = requests.where(F.col(instant).isNotNull()).select(
-        F.col(client).alias("client"), t.alias("t"), F.col(bytes_col).alias("b")
+        F.col(client).alias("client"), t.alias("t"), F.col(bytes_col).alias("b"), *extra
     )
+    ends = [F.min("tp").alias("first"), F.max("tp").alias("last")] if path else []
     return points.groupBy("client", F.floor(F.col("t") / F.lit(gap_micros)).alias("chunk")).agg(
-        F.min("t").alias("s"), F.max("t").alias("e"), F.count(F.lit(1)).alias("n"), F.sum("b").alias("b")
+        F.min("t").alias("s"), F.max("t").alias("e"), F.count(F.lit(1)).alias("n"), F.sum("b").alias("b"), *ends
     ).drop("chunk")
 
 
@@ -112,3 +123,27 @@ def session_stats_by_day(sessions_df: DataFrame) -> DataFrame:
         F.avg("requests").cast("double").alias("avg_requests"),
         F.count(F.when(F.col("requests") == 1, F.lit(1))).alias("single_request_sessions"),
     )
+
+
+def entry_exit_pages(requests: DataFrame, path: str = "page", client: str = "remote_addr",
+                     instant: str = "event_instant", bytes_col: str = "bytes_sent") -> DataFrame:
+    """Per page: sessions that start there, sessions that end there, and one-request sessions there.
+
+    The first and last page of a session are those of its earliest and latest
+    request (ties broken by the smaller, respectively larger, page).
+    """
+    merged = merge_pieces(request_pieces(requests, client, instant, bytes_col, path=path))
+    per_session = merged.select(
+        F.col("first.p").alias("entry"), F.col("last.p").alias("exit"), (F.col("n") == 1).alias("single")
+    )
+    entries = per_session.groupBy(F.col("entry").alias(path)).agg(
+        F.count(F.lit(1)).alias("entries"), F.count(F.when(F.col("single"), F.lit(1))).alias("bounces")
+    )
+    exits = per_session.groupBy(F.col("exit").alias(path)).agg(F.count(F.lit(1)).alias("exits"))
+    joined = entries.join(exits, path, "full")
+    return joined.select(
+        path,
+        F.coalesce("entries", F.lit(0)).cast("bigint").alias("entries"),
+        F.coalesce("exits", F.lit(0)).cast("bigint").alias("exits"),
+        F.coalesce("bounces", F.lit(0)).cast("bigint").alias("bounces"),
+    )

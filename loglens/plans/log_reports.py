@@ -114,6 +114,10 @@ def referrer_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.referrer_page_views(access_records(spark, tables_dir))
 
 
+def referrer_daily_unique_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.referrer_daily_unique_ips(access_records(spark, tables_dir))
+
+
 def top_referrers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.top_referrers_per_day(access_records(spark, tables_dir), n=10)
 

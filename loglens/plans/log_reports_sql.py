@@ -78,6 +78,10 @@ REFERRER_VIEWS_AND_BYTES = _V + """
 SELECT referrer_domain, count(*) AS page_views, CAST(coalesce(sum(bytes_sent), 0) AS BIGINT) AS bytes_sent
 FROM v GROUP BY referrer_domain"""
 
+DAILY_REFERRER_VIEWS_AND_IPS = _V + """
+SELECT day, referrer_domain, count(*) AS page_views, count(DISTINCT remote_addr) AS unique_ips
+FROM v WHERE day IS NOT NULL GROUP BY day, referrer_domain"""
+
 TOP_TEN_REFERRERS_PER_DAY = _V + """
 SELECT day, CAST(rank AS INTEGER) AS rank, referrer_domain, page_views FROM (
   SELECT day, referrer_domain, page_views,

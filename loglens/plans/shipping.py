@@ -59,6 +59,12 @@ def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ss.sessions(session_requests(spark, tables_dir))
 
 
+def session_entry_exit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry, exit and single-request session counts per page (path without query string)."""
+    requests = session_requests(spark, tables_dir).withColumn("page", F.substring_index("request", "?", 1))
+    return ss.entry_exit_pages(requests, path="page")
+
+
 def session_stats_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ss.session_stats_by_day(client_sessions(spark, tables_dir))
 

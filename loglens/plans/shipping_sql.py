@@ -66,6 +66,22 @@ SELECT remote_addr, make_timestamp(min(t)) AS session_start, make_timestamp(max(
        count(*) AS requests, CAST(coalesce(sum(bytes_sent), 0) AS BIGINT) AS bytes_sent
 FROM n GROUP BY remote_addr, sid"""
 
+SESSION_ENTRY_EXIT_PAGES = _INSTANTS + """, s AS (
+  SELECT remote_addr, epoch_us(instant) AS t, split_part(request, '?', 1) AS page FROM instants WHERE valid),
+g AS (
+  SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY remote_addr ORDER BY t) <= 1800000000 THEN 0 ELSE 1 END AS is_new
+  FROM s),
+n AS (SELECT *, sum(is_new) OVER (PARTITION BY remote_addr ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g),
+sess AS (
+  SELECT remote_addr, sid, min({'t': t, 'page': page}).page AS entry, max({'t': t, 'page': page}).page AS exit, count(*) AS n
+  FROM n GROUP BY remote_addr, sid),
+pages AS (SELECT entry AS page FROM sess UNION SELECT exit FROM sess)
+SELECT p.page,
+  (SELECT count(*) FROM sess WHERE entry = p.page) AS entries,
+  (SELECT count(*) FROM sess WHERE exit = p.page) AS exits,
+  (SELECT count(*) FROM sess WHERE entry = p.page AND n = 1) AS bounces
+FROM pages p"""
+
 SESSION_STATS_PER_DAY = "WITH sess AS (" + SESSIONS_WITH_30_MINUTE_GAP.replace("\n", "\n  ") + """
 )
 SELECT strftime(session_start, '%Y-%m-%d') AS day, count(*) AS sessions,
