@@ -51,7 +51,7 @@ _INSTANTS = _DR + """, instants AS (
 )"""
 
 LATE_LINES_PER_DAY = _INSTANTS + """, d AS (
-  SELECT day, epoch_us(CAST(first_arrived_at AS TIMESTAMP)) - epoch_us(instant) AS delay FROM instants)
+  SELECT day, epoch_us(first_arrived_at) - epoch_us(instant) AS delay FROM instants)
 SELECT day, count(*) AS lines, count(*) FILTER (WHERE delay > 3600000000) AS late_lines,
        CAST(floor(max(delay) / 1000000.0) AS BIGINT) AS max_delay_seconds
 FROM d GROUP BY day"""
@@ -62,7 +62,8 @@ g AS (
   SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY remote_addr ORDER BY t) <= 1800000000 THEN 0 ELSE 1 END AS is_new
   FROM s),
 n AS (SELECT *, sum(is_new) OVER (PARTITION BY remote_addr ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g)
-SELECT remote_addr, make_timestamp(min(t)) AS session_start, make_timestamp(max(t)) AS session_end,
+SELECT remote_addr, timezone('UTC', make_timestamp(min(t))) AS session_start,
+       timezone('UTC', make_timestamp(max(t))) AS session_end,
        count(*) AS requests, CAST(coalesce(sum(bytes_sent), 0) AS BIGINT) AS bytes_sent
 FROM n GROUP BY remote_addr, sid"""
 
@@ -84,7 +85,7 @@ FROM pages p"""
 
 SESSION_STATS_PER_DAY = "WITH sess AS (" + SESSIONS_WITH_30_MINUTE_GAP.replace("\n", "\n  ") + """
 )
-SELECT strftime(session_start, '%Y-%m-%d') AS day, count(*) AS sessions,
+SELECT strftime(timezone('UTC', session_start), '%Y-%m-%d') AS day, count(*) AS sessions,
        avg((epoch_us(session_end) - epoch_us(session_start)) / 1000000.0) AS avg_duration_seconds,
        avg(requests) AS avg_requests, count(*) FILTER (WHERE requests = 1) AS single_request_sessions
 FROM sess GROUP BY day"""
