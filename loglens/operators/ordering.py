@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.sources.tables import checkpoint_root
+
 
 def sort_report(df: DataFrame, key: str) -> DataFrame:
     """Order a report by its key (range-partitioned sort, so it scales past one task)."""
@@ -20,21 +22,26 @@ def sort_report(df: DataFrame, key: str) -> DataFrame:
 def with_position(df: DataFrame, key: str, position: str = "position") -> DataFrame:
     """Number rows 1..n in ascending order of a distinct key, without a single-task window.
 
-    The rows are range-partitioned and sorted on the key; each partition numbers
-    its own rows, and a partition's offset is the row count of the partitions
-    before it.  Only one row per partition reaches the offset computation.
+    The rows are range-partitioned and sorted on the key.  Within a partition,
+    ``monotonically_increasing_id`` counts rows in that order; a partition's
+    offset is the row count of the partitions before it, computed from one
+    count per partition (a table bounded by the partition count, so it is
+    broadcast).  The numbered rows are checkpointed to the session's checkpoint
+    folder before their two uses: range bounds come from sampling, and a
+    second evaluation could draw different ones.
     """
+    checkpoint_root(df.sparkSession)
     ranged = df.repartitionByRange(F.col(key)).sortWithinPartitions(key)
-    local = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(key)))
+    local = (
+        ranged.withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33) + 1)
+        .checkpoint()
     )
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ),
     ).select("_part", "_offset")
