@@ -182,3 +182,17 @@ SELECT hour, CAST(page_views AS BIGINT) AS page_views,
        CAST(sum(page_views) OVER (ORDER BY ts ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) AS BIGINT) AS views_24h
 FROM filled"""
 
+
+VIEWS_BY_REVIEW_VERDICT_PER_DAY = _V + """, verdicts AS (
+  SELECT remote_addr, is_automated FROM (
+    SELECT remote_addr, is_automated,
+           row_number() OVER (PARTITION BY remote_addr ORDER BY reviewed_at DESC, label_id DESC) AS r
+    FROM client_labels WHERE is_automated IS NOT NULL) WHERE r = 1)
+SELECT day, count(*) AS page_views,
+       count(*) FILTER (WHERE is_automated) AS automated_views,
+       count(*) FILTER (WHERE NOT is_automated) AS human_views,
+       count(*) FILTER (WHERE is_automated IS NULL) AS unreviewed_views,
+       CASE WHEN count(*) FILTER (WHERE is_automated IS NOT NULL) > 0
+            THEN count(*) FILTER (WHERE is_automated) / count(*) FILTER (WHERE is_automated IS NOT NULL) END
+         AS automated_share
+FROM v LEFT JOIN verdicts USING (remote_addr) WHERE day IS NOT NULL GROUP BY day"""
