@@ -18,8 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.operators import districts as dt
 from loglens.operators import text as tx
 from loglens.operators.records import ensure, parse_access_log
+from loglens.operators.sessions import merge_pieces, pieces_to_sessions, request_pieces, sessions_to_pieces
+from loglens.operators.shipping import LINE_KEY, dedupe_access_lines
 from loglens.plans.ingest import append_new_lines
-from loglens.streaming.tables import batch_writer, read_latest, read_summed, write_batch
+from loglens.sources.tables import checkpoint_root, path_exists
+from loglens.streaming.tables import batch_writer, read_latest, read_latest_groups, read_summed, write_batch
 
 ACCESS_LINES_SCHEMA = T.StructType(
     [
@@ -189,16 +192,6 @@ def client_sessions(
     Everything read is filtered to earlier batch ids, so a replayed batch
     recomputes exactly what its first attempt wrote.
     """
-    from loglens.operators.sessions import (
-        merge_pieces,
-        pieces_to_sessions,
-        request_pieces,
-        sessions_to_pieces,
-    )
-    from loglens.operators.shipping import LINE_KEY, dedupe_access_lines
-    from loglens.sources.tables import checkpoint_root, path_exists
-    from loglens.streaming.tables import read_latest_groups
-
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checkpoint_root(spark)
@@ -226,6 +219,4 @@ def client_sessions(
 
 
 def read_client_sessions(spark: SparkSession, sessions_table: str) -> DataFrame:
-    from loglens.streaming.tables import read_latest_groups
-
     return read_latest_groups(spark, sessions_table, "remote_addr", SESSION_SCHEMA)
