@@ -324,18 +324,18 @@ def bytes_by_agent(records: DataFrame) -> DataFrame:
     )
 
 
-def reviewed_traffic_by_day(records: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Daily valid page views split by the latest review verdict of their client address.
+def reviewed_traffic_by_day(records: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Daily valid page views split by the latest review of their client address.
 
-    ``verdicts`` holds one row per reviewed address (``remote_addr``,
+    ``reviews`` holds one row per reviewed address (``remote_addr``,
     ``is_automated``).  Views are first counted per (day, address), so a heavy
-    client is one row when it meets the verdicts; ``automated_share`` is the
+    client is one row when it meets the reviews; ``automated_share`` is the
     automated part of the reviewed views (null when no view was reviewed).
     """
     per_addr = (
         _valid_with(records, "day").groupBy("day", "remote_addr").agg(F.count(F.lit(1)).alias("views"))
     )
-    joined = per_addr.join(verdicts.select("remote_addr", "is_automated"), "remote_addr", "left")
+    joined = per_addr.join(reviews.select("remote_addr", "is_automated"), "remote_addr", "left")
 
     def views_where(cond):
         return F.coalesce(F.sum(F.when(cond, F.col("views"))), F.lit(0)).cast("bigint")

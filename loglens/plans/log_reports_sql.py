@@ -183,7 +183,7 @@ SELECT hour, CAST(page_views AS BIGINT) AS page_views,
 FROM filled"""
 
 
-VIEWS_BY_REVIEW_VERDICT_PER_DAY = _V + """, verdicts AS (
+VIEWS_BY_LATEST_REVIEW_PER_DAY = _V + """, reviews AS (
   SELECT remote_addr, is_automated FROM (
     SELECT remote_addr, is_automated,
            row_number() OVER (PARTITION BY remote_addr ORDER BY reviewed_at DESC, label_id DESC) AS r
@@ -195,4 +195,4 @@ SELECT day, count(*) AS page_views,
        CASE WHEN count(*) FILTER (WHERE is_automated IS NOT NULL) > 0
             THEN count(*) FILTER (WHERE is_automated) / count(*) FILTER (WHERE is_automated IS NOT NULL) END
          AS automated_share
-FROM v LEFT JOIN verdicts USING (remote_addr) WHERE day IS NOT NULL GROUP BY day"""
+FROM v LEFT JOIN reviews USING (remote_addr) WHERE day IS NOT NULL GROUP BY day"""
