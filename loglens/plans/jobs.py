@@ -20,29 +20,6 @@ from loglens.operators.records import ensure, parse_access_log
 from loglens.sources.files import overwrite_report, read_lines, read_report
 from loglens.sources.tables import read_table, scratch_dir, spread_scan
 
-# Report folder name -> (report over the traffic rollup, key column, measure column).
-LOG_REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str, str]] = {
-    "pv": (lambda r: _timed(r).groupBy("day").agg(_views()), "day", "page_views"),
-    "time": (lambda r: _timed(r).groupBy("hour").agg(_views()), "hour", "page_views"),
-    "browser": (lambda r: r.groupBy("agent").agg(_views()), "agent", "page_views"),
-    "bytes": (
-        lambda r: _timed(r).groupBy("day").agg(F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes_sent")),
-        "day",
-        "bytes_sent",
-    ),
-    "ip": (
-        lambda r: _timed(r).groupBy("day").agg(F.count_distinct("remote_addr").alias("unique_ips")),
-        "day",
-        "unique_ips",
-    ),
-    "domainip": (
-        lambda r: r.groupBy("referrer_domain").agg(F.count_distinct("remote_addr").alias("unique_ips")),
-        "referrer_domain",
-        "unique_ips",
-    ),
-}
-
-
 def _timed(rollup: DataFrame) -> DataFrame:
     return rollup.where(F.col("hour").isNotNull())
 
@@ -51,6 +28,41 @@ def _views():
     return F.sum("views").cast("bigint").alias("page_views")
 
 
+def rollup_page_views_by_day(rollup: DataFrame) -> DataFrame:
+    return _timed(rollup).groupBy("day").agg(_views())
+
+
+def rollup_page_views_by_hour(rollup: DataFrame) -> DataFrame:
+    return _timed(rollup).groupBy("hour").agg(_views())
+
+
+def rollup_page_views_by_agent(rollup: DataFrame) -> DataFrame:
+    return rollup.groupBy("agent").agg(_views())
+
+
+def rollup_bytes_by_day(rollup: DataFrame) -> DataFrame:
+    return _timed(rollup).groupBy("day").agg(F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes_sent"))
+
+
+def rollup_unique_ips_by_day(rollup: DataFrame) -> DataFrame:
+    return _timed(rollup).groupBy("day").agg(F.count_distinct("remote_addr").alias("unique_ips"))
+
+
+def rollup_unique_ips_by_referrer(rollup: DataFrame) -> DataFrame:
+    return rollup.groupBy("referrer_domain").agg(F.count_distinct("remote_addr").alias("unique_ips"))
+
+
+# Report folder name -> (report over the traffic rollup, key column, measure column).
+LOG_REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str, str]] = {
+    "pv": (rollup_page_views_by_day, "day", "page_views"),
+    "time": (rollup_page_views_by_hour, "hour", "page_views"),
+    "browser": (rollup_page_views_by_agent, "agent", "page_views"),
+    "bytes": (rollup_bytes_by_day, "day", "bytes_sent"),
+    "ip": (rollup_unique_ips_by_day, "day", "unique_ips"),
+    "domainip": (rollup_unique_ips_by_referrer, "referrer_domain", "unique_ips"),
+}
+
+
 def traffic_rollup(records: DataFrame) -> DataFrame:
     """Valid traffic pre-aggregated per (hour, day, agent, referrer domain, address).
 
