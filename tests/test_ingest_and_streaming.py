@@ -84,3 +84,14 @@ def test_streaming_hourly_views_and_ingest_across_restarts(spark, tmp_dir):
     assert _sorted(ingest.read_parsed_table(spark, f"{tmp_dir}/pt")) == _sorted(
         ingest.read_parsed_table(spark, f"{tmp_dir}/wt")
     )
+
+
+def test_command_line_ingest_and_stream(spark, tmp_dir):
+    from loglens.__main__ import main
+
+    lines = _lines(spark)
+    lines.write.parquet(f"{tmp_dir}/lines")
+    assert main(["ingest", f"{tmp_dir}/lines", f"{tmp_dir}/t", f"{tmp_dir}/q"], spark=spark) == 0
+    assert ingest.read_parsed_table(spark, f"{tmp_dir}/t").count() == 40
+    assert main(["stream", "hourly", f"{tmp_dir}/lines", f"{tmp_dir}/h", f"{tmp_dir}/c", "--once"], spark=spark) == 0
+    assert sum(r["page_views"] for r in sj.read_hourly_page_views(spark, f"{tmp_dir}/h").collect()) == 42
