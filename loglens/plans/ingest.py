@@ -159,22 +159,23 @@ def stored_keys_for(
 
 
 def append_new_lines(spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Add the lines of ``batch`` whose key is not stored yet; returns the new records.
+    """Add the lines of ``batch`` whose key is not stored yet.
 
     Copies within the batch collapse to their first arrival.  The stored tables
     themselves are the record of what was ingested, so replaying a batch after
-    a crash at any point adds exactly the lines the crash left out.
+    a crash at any point adds exactly the lines the crash left out.  Returns
+    the parsed lines of the whole batch (stored before or not), checkpointed.
     """
     checkpoint_root(spark)
-    records = parse_deduplicated(dedupe_access_lines(batch)).checkpoint()
-    known = stored_keys_for(spark, table_path, quarantine_path, records)
+    batch_records = parse_deduplicated(dedupe_access_lines(batch)).checkpoint()
+    fresh = batch_records
+    known = stored_keys_for(spark, table_path, quarantine_path, batch_records)
     if known is not None:
-        records = records.join(known, LINE_KEY, "left_anti")
-    # Materialised before the appends: recomputing it afterwards would find its
-    # own keys stored and come out empty.
-    records = records.checkpoint()
-    _write_split(records, table_path, quarantine_path, "append")
-    return records
+        # Materialised before the appends: recomputing it afterwards would find
+        # its own keys stored and come out empty.
+        fresh = batch_records.join(known, LINE_KEY, "left_anti").checkpoint()
+    _write_split(fresh, table_path, quarantine_path, "append")
+    return batch_records
 
 
 def completed_batches(spark: SparkSession, ledger_path: str) -> DataFrame | None:
@@ -217,16 +218,11 @@ def ingest_batch(
     done = last_completed_batch(spark, ledger_path)
     if done is not None and batch_id <= done:
         return False
-    append_new_lines(spark, batch, table_path, quarantine_path)
+    batch_records = append_new_lines(spark, batch, table_path, quarantine_path)
     if summary_path is not None:
         # Days of all the batch's valid lines, stored now or by a crashed
         # earlier attempt, so a redo still refreshes them.
-        touched = (
-            parse_deduplicated(dedupe_access_lines(batch))
-            .where(F.col("valid") & F.col("day").isNotNull())
-            .select("day")
-            .distinct()
-        )
+        touched = batch_records.where(F.col("valid") & F.col("day").isNotNull()).select("day").distinct()
         upsert_daily_summary(spark, table_path, summary_path, touched)
     record_batch(spark, ledger_path, batch_id)
     return True
@@ -240,11 +236,18 @@ def daily_summary(parsed: DataFrame) -> DataFrame:
 def upsert_daily_summary(spark: SparkSession, table_path: str, summary_path: str, touched_days: DataFrame) -> None:
     """Replace the summary rows of ``touched_days`` with values over all stored records.
 
+    Only the touched days' partitions of the record table are read (a literal
+    partition filter while the days are few, which calendar days always are).
     The summary is partitioned by day and written with dynamic partition
     overwrite, so only touched days are rewritten; other days stay as stored.
     """
-    parsed = read_parsed_table(spark, table_path).join(touched_days, "day", "left_semi")
-    summary = daily_summary(parsed)
+    days = _bounded_values(touched_days, "day")
+    if days is not None and not days:
+        return
+    parsed = _in_partitions(read_parsed_table(spark, table_path), "day", days)
+    if days is None:
+        parsed = parsed.join(touched_days, "day", "left_semi")
+    summary = daily_summary(parsed.where(F.col("day").isNotNull()))
     (
         summary.select("page_views", "bytes_sent", "unique_ips", "day")
         .write.mode("overwrite")
