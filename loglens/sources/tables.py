@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,12 +48,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path under the checkpoint root for one run of a job."""
+    """A new, unused folder path under the checkpoint root for one run of a job.
+
+    Nothing is created here; the writers that use the path create it.
+    """
     root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
