@@ -145,3 +145,18 @@ def test_bytes_and_addresses(spark):
     rows = df.select(bytes_number(F.col("b")).alias("n"), ipv4_number(F.col("a")).alias("ip")).collect()
     assert [r["n"] for r in rows] == [12, -3, None, None, None, None]
     assert [r["ip"] for r in rows] == [167772161, 167772415, None, None, None, None]
+
+
+def test_byte_sum_beyond_64_bits_is_an_error(spark):
+    big = variant(t9="9223372036854775807")
+    lines = spark.createDataFrame([(big,), (big,)], "value string")
+    with pytest.raises(Exception) as err:
+        rp.bytes_by_day(rec.parse_access_log(lines)).collect()
+    assert "overflow" in str(err.value).lower()
+
+
+def test_agent_key_of_whole_agents(spark):
+    df = spark.createDataFrame(
+        [('"Mozilla/5.0 (X11; Linux x86_64)"',), ('"curl/8.0"',), ("",), (None,)], "http_user_agent string"
+    )
+    assert [r["agent"] for r in rec.with_agent_key(df).collect()] == ['"Mozilla/5.0 (X11;', '"curl/8.0"', "", None]

@@ -84,3 +84,15 @@ def test_command_line_jobs(spark, tmp_dir):
     assert _data_text(os.path.join(tmp_dir, "r", "pv")) == "2024-03-01\t2\n"
     assert main(["wordcount", src, os.path.join(tmp_dir, "w")], spark=spark) == 0
     assert "broken\t1\n" in _data_text(os.path.join(tmp_dir, "w"))
+
+
+def test_read_lines_compressed_and_globbed(spark, tmp_dir):
+    import gzip
+
+    os.makedirs(os.path.join(tmp_dir, "a"))
+    with gzip.open(os.path.join(tmp_dir, "a", "access.log.gz"), "wt") as fh:
+        fh.write("x 1\ny 2\n")
+    with open(os.path.join(tmp_dir, "a", "other.txt"), "w") as fh:
+        fh.write("z 3\n")
+    assert sorted(r["value"] for r in read_lines(spark, os.path.join(tmp_dir, "a", "*.gz")).collect()) == ["x 1", "y 2"]
+    assert read_lines(spark, os.path.join(tmp_dir, "a")).count() == 3
