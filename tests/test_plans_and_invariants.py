@@ -61,3 +61,28 @@ def test_empty_input_gives_empty_reports(spark):
     empty = parse_access_log(spark.createDataFrame([], "value string"))
     for report in (rp.page_views_by_day, rp.bytes_by_day, rp.unique_ips_by_referrer, rp.page_views_by_agent):
         assert report(empty).count() == 0
+
+
+def test_top_n_limits_before_the_shuffle(spark, sf001):
+    plan = _plan(log_reports.top_paths_per_day(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_distinct_counts_shuffle_on_key_and_address(spark, sf001):
+    plan = _plan(log_reports.unique_ips_by_day(spark, sf001))
+    assert "hashpartitioning(day" in plan and "remote_addr" in plan.split("hashpartitioning(day", 1)[1].split(")")[0] \
+        or plan.count("hashpartitioning(") >= 2
+
+
+def test_sessions_collapse_requests_before_ordering(spark, sf001):
+    from loglens.plans import shipping
+
+    plan = _plan(shipping.client_sessions(spark, sf001))
+    lines = [line.strip() for line in plan.splitlines()]
+    # Requests are partially aggregated per (client, time chunk) before any exchange on the client.
+    chunk_shuffle = [i for i, line in enumerate(lines) if line.startswith("+- Exchange hashpartitioning(client")
+                     and "_groupingexpression" in line]
+    client_shuffle = [i for i, line in enumerate(lines) if line.startswith("+- Exchange hashpartitioning(client")
+                      and "_groupingexpression" not in line]
+    assert chunk_shuffle and client_shuffle and min(client_shuffle) < min(chunk_shuffle)
+    assert any("partial_count" in line and "_groupingexpression" in line for line in lines)
