@@ -263,9 +263,34 @@ def read_daily_summary(spark: SparkSession, summary_path: str) -> DataFrame:
     )
 
 
+def split_log_rows(lines: DataFrame, records_path: str, quarantine_path: str) -> None:
+    """Write every row's parsed record to ``records_path`` if valid, else its raw line and reason
+    to ``quarantine_path``; rows are kept as they are (repeats stay repeated).
+
+    Both outputs are replaced.  The parse is kept (memory, then disk) between
+    the two writes so the rows are read and split once.
+    """
+    others = [c for c in lines.columns if c != "value"]
+    records = parse_access_log(lines, keep_line=True, with_reason=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records.where(F.col("valid")).drop("valid", "reason", "value").write.mode("overwrite").parquet(records_path)
+        records.where(~F.col("valid")).select(*others, "value", "reason").write.mode("overwrite").parquet(
+            quarantine_path
+        )
+    finally:
+        records.unpersist()
+
+
 # --- queries -----------------------------------------------------------------
 
 
+def invalid_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invalid row with its raw line and reason, written apart from the valid records and read back."""
+    root = scratch_dir(spark, "quarantine")
+    split_log_rows(read_table(spark, tables_dir, "access_lines"), f"{root}/records", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
 def parsed_log_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch ingest of the whole access log; the parsed table read back."""
     root = scratch_dir(spark, "parsed-log")

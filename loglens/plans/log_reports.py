@@ -179,6 +179,9 @@ def hourly_views_rolling_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invalid_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every invalid row with its raw line and reason (lazy; see the ingest jobs for the sink)."""
+    """Every invalid row with its raw line and reason, as a lazy DataFrame.
+
+    ``loglens.plans.ingest.invalid_line_quarantine`` writes them to their own folder.
+    """
     return rec.invalid_lines(access_lines(spark, tables_dir))
 
