@@ -33,18 +33,22 @@ def deduplicated_daily_page_views(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def file_line_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: distinct line numbers, the largest, how many are missing and the first missing."""
     return sh.file_line_gaps(access_lines(spark, tables_dir))
 
 
 def duplicate_shipments_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file with repeated lines: rows, lines, later re-shipments and same-time double deliveries."""
     return sh.duplicate_shipments_by_file(access_lines(spark, tables_dir))
 
 
 def file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file, how its lines fare: empty, short, common format, bad or error status, valid."""
     return sh.file_quality_report(dedupe_access_lines(spark, tables_dir))
 
 
 def late_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per logged day: timed lines, lines arriving over an hour late, and the largest delay."""
     return sh.late_arrivals_by_day(dedupe_access_lines(spark, tables_dir))
 
 
@@ -66,6 +70,7 @@ def session_entry_exit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_stats_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC date of session start: sessions, mean duration and requests, single-request sessions."""
     return ss.session_stats_by_day(client_sessions(spark, tables_dir))
 
 
