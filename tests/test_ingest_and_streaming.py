@@ -95,3 +95,67 @@ def test_command_line_ingest_and_stream(spark, tmp_dir):
     assert ingest.read_parsed_table(spark, f"{tmp_dir}/t").count() == 40
     assert main(["stream", "hourly", f"{tmp_dir}/lines", f"{tmp_dir}/h", f"{tmp_dir}/c", "--once"], spark=spark) == 0
     assert sum(r["page_views"] for r in sj.read_hourly_page_views(spark, f"{tmp_dir}/h").collect()) == 42
+
+
+def _land_in_two_drops(lines):
+    cut = dt.datetime(2024, 3, 2, 12, tzinfo=UTC)
+    return [lines.where(F.col("arrived_at") < cut), lines.where(F.col("arrived_at") >= cut)]
+
+
+def test_streaming_jobs_equal_batch_across_restarts(spark, tmp_dir):
+    from loglens.operators import districts as ds
+    from loglens.operators import records as rec
+    from loglens.operators import reports as rp
+    from loglens.operators import sessions as ss
+    from loglens.operators.shipping import dedupe_access_lines
+
+    lines = _lines(spark)
+    ranges = spark.createDataFrame([(167772160, 167772162, "Low"), (167772163, 167772415, "High")],
+                                   "ip_start bigint, ip_end bigint, district string")
+    landing = f"{tmp_dir}/landing"
+    starts = {
+        "ips": lambda s: sj.daily_unique_ips(s, f"{tmp_dir}/ips", f"{tmp_dir}/c-ips", trigger_once=True),
+        "districts": lambda s: sj.district_traffic(s, ranges, f"{tmp_dir}/d", f"{tmp_dir}/c-d", trigger_once=True),
+        "alerts": lambda s: sj.late_line_alerts(s, f"{tmp_dir}/a", f"{tmp_dir}/c-a", trigger_once=True),
+        "sessions": lambda s: sj.client_sessions(s, f"{tmp_dir}/k", f"{tmp_dir}/s", f"{tmp_dir}/c-s", trigger_once=True),
+    }
+    for drop in _land_in_two_drops(lines):
+        drop.write.mode("append").parquet(landing)
+        for start in starts.values():
+            start(sj.line_stream(spark, landing)).awaitTermination()
+
+    records = rec.parse_access_log(lines)
+    want_ips = {r["day"]: r["unique_ips"] for r in rp.unique_ips_by_day(records).collect()}
+    assert {r["day"]: r["unique_ips"] for r in sj.read_daily_unique_ips(spark, f"{tmp_dir}/ips").collect()} == want_ips
+
+    want_d = sorted(tuple(r) for r in ds.traffic_by_district(records, ranges).collect())
+    got_d = sorted(tuple(r) for r in sj.read_district_traffic(spark, f"{tmp_dir}/d").select(
+        "district", "page_views", "unique_ips").collect())
+    assert got_d == want_d
+
+    alerts = spark.read.parquet(f"{tmp_dir}/a")
+    recs = rec.ensure(rec.parse_access_log(lines, with_zone=True), "event_instant")
+    late = recs.where(F.unix_micros("arrived_at") - F.unix_micros("event_instant") > 3_600_000_000)
+    assert alerts.count() == late.count() > 0
+
+    timed = rec.ensure(
+        rec.parse_access_log(dedupe_access_lines(lines).withColumnRenamed("first_arrived_at", "arrived_at"),
+                             with_zone=True).where("valid"),
+        "event_instant", "bytes_sent",
+    )
+    assert sorted(tuple(r) for r in sj.read_client_sessions(spark, f"{tmp_dir}/s").collect()) == sorted(
+        tuple(r) for r in ss.sessions(timed).collect()
+    )
+
+
+def test_streaming_word_count_equals_batch(spark, tmp_dir):
+    # Invented corpus lines, made up for this test.
+    rows = [("f1", 1, "a b a"), ("f1", 2, "b\tc"), ("f2", 1, "c c"), ("f2", 2, ""), ("f3", 1, "Word word,")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
+    landing = f"{tmp_dir}/landing"
+    for part in (lines.where("file_name = 'f1'"), lines.where("file_name <> 'f1'")):
+        part.write.mode("append").parquet(landing)
+        sj.word_count(sj.line_stream(spark, landing, sj.TEXT_LINES_SCHEMA), f"{tmp_dir}/w", f"{tmp_dir}/c",
+                      trigger_once=True).awaitTermination()
+    got = {r["word"]: r["occurrences"] for r in sj.read_word_count(spark, f"{tmp_dir}/w").collect()}
+    assert got == {r["word"]: r["occurrences"] for r in tx.word_count(lines).collect()}
