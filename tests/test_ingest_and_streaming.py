@@ -159,3 +159,20 @@ def test_streaming_word_count_equals_batch(spark, tmp_dir):
                       trigger_once=True).awaitTermination()
     got = {r["word"]: r["occurrences"] for r in sj.read_word_count(spark, f"{tmp_dir}/w").collect()}
     assert got == {r["word"]: r["occurrences"] for r in tx.word_count(lines).collect()}
+
+
+def test_watermarked_hours_drop_late_rows_and_never_double_count(spark, tmp_dir):
+    from loglens.operators import records as rec
+
+    lines = _lines(spark)
+    landing = f"{tmp_dir}/landing"
+    for drop in _land_in_two_drops(lines):
+        drop.write.mode("append").parquet(landing)
+        sj.watermarked_hourly_views(sj.line_stream(spark, landing), f"{tmp_dir}/h", f"{tmp_dir}/c",
+                                    trigger_once=True).awaitTermination()
+    emitted = {r["hour_start"]: r["page_views"] for r in spark.read.parquet(f"{tmp_dir}/h").collect()}
+    recs = rec.ensure(rec.parse_access_log(lines, with_zone=True).where("valid"), "event_instant")
+    exact = {r[0]: r[1] for r in recs.groupBy(F.date_trunc("hour", "event_instant")).count().collect()}
+    # Rows arriving after the watermark passed their hour are dropped; nothing is counted twice.
+    assert emitted and all(0 < v <= exact[h] for h, v in emitted.items())
+    assert sum(emitted.values()) < sum(exact.values())
