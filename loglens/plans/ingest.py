@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from loglens.operators import reports as rp
 from loglens.operators.records import ensure, parse_access_log
 from loglens.operators.shipping import LINE_KEY, dedupe_access_lines
-from loglens.sources.tables import checkpoint_root, path_exists, read_table, scratch_dir
+from loglens.sources.tables import path_exists, read_table, scratch_dir
 
 PARSED_SCHEMA = T.StructType(
     [
@@ -163,18 +163,24 @@ def append_new_lines(spark: SparkSession, batch: DataFrame, table_path: str, qua
 
     Copies within the batch collapse to their first arrival.  The stored tables
     themselves are the record of what was ingested, so replaying a batch after
-    a crash at any point adds exactly the lines the crash left out.  Returns
-    the parsed lines of the whole batch (stored before or not), checkpointed.
+    a crash at any point adds exactly the lines the crash left out.
+
+    Returns the parsed lines of the whole batch (stored before or not),
+    persisted; the caller unpersists them.  Persisting is enough here: the
+    batch's lines recompute identically, and the new lines are only read while
+    the record-table append is uncommitted, or, for the quarantine write, for
+    invalid lines, whose keys that append never adds.
     """
-    checkpoint_root(spark)
-    batch_records = parse_deduplicated(dedupe_access_lines(batch)).checkpoint()
+    batch_records = parse_deduplicated(dedupe_access_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     fresh = batch_records
     known = stored_keys_for(spark, table_path, quarantine_path, batch_records)
     if known is not None:
-        # Materialised before the appends: recomputing it afterwards would find
-        # its own keys stored and come out empty.
-        fresh = batch_records.join(known, LINE_KEY, "left_anti").checkpoint()
-    _write_split(fresh, table_path, quarantine_path, "append")
+        fresh = batch_records.join(known, LINE_KEY, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_split(fresh, table_path, quarantine_path, "append")
+    finally:
+        if fresh is not batch_records:
+            fresh.unpersist()
     return batch_records
 
 
@@ -219,11 +225,14 @@ def ingest_batch(
     if done is not None and batch_id <= done:
         return False
     batch_records = append_new_lines(spark, batch, table_path, quarantine_path)
-    if summary_path is not None:
-        # Days of all the batch's valid lines, stored now or by a crashed
-        # earlier attempt, so a redo still refreshes them.
-        touched = batch_records.where(F.col("valid") & F.col("day").isNotNull()).select("day").distinct()
-        upsert_daily_summary(spark, table_path, summary_path, touched)
+    try:
+        if summary_path is not None:
+            # Days of all the batch's valid lines, stored now or by a crashed
+            # earlier attempt, so a redo still refreshes them.
+            touched = batch_records.where(F.col("valid") & F.col("day").isNotNull()).select("day").distinct()
+            upsert_daily_summary(spark, table_path, summary_path, touched)
+    finally:
+        batch_records.unpersist()
     record_batch(spark, ledger_path, batch_id)
     return True
 

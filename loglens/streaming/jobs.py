@@ -151,7 +151,7 @@ def parsed_ingest(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        append_new_lines(batch.sparkSession, batch, table, quarantine)
+        append_new_lines(batch.sparkSession, batch, table, quarantine).unpersist()
 
     return _start(lines.writeStream.foreachBatch(store), checkpoint, trigger_once)
 

@@ -43,7 +43,7 @@ def test_batches_with_restart_equal_whole_ingest(spark, tmp_dir):
     for i, d in enumerate(days, start=1):
         batch = lines.where(day == d)
         if i == 2:
-            ingest.append_new_lines(spark, batch, paths["table_path"], paths["quarantine_path"])
+            ingest.append_new_lines(spark, batch, paths["table_path"], paths["quarantine_path"]).unpersist()
         assert ingest.ingest_batch(spark, batch, i, **paths)
         assert not ingest.ingest_batch(spark, batch, i, **paths)
     assert _sorted(ingest.read_parsed_table(spark, paths["table_path"])) == _sorted(whole)
