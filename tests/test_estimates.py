@@ -111,3 +111,27 @@ def test_bot_scores_rank_held_out_labels(spark, sf001):
     if scored.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(scored)
         assert auc >= 0.85
+
+
+def test_page_rank_matches_power_iteration_on_the_log_graph(spark, sf001):
+    import numpy as np
+
+    edges = [(r["source"], r["target"], r["views"]) for r in traffic_models.referrer_path_edges(spark, sf001).collect()]
+    nodes = sorted({s for s, _, _ in edges} | {t for _, t, _ in edges})
+    index = {n: i for i, n in enumerate(nodes)}
+    n = len(nodes)
+    src = np.array([index[s] for s, _, _ in edges])
+    dst = np.array([index[t] for _, t, _ in edges])
+    w = np.array([float(v) for _, _, v in edges])
+    out = np.bincount(src, weights=w, minlength=n)
+    rank = np.full(n, 1.0 / n)
+    for _ in range(1000):
+        flow = np.bincount(dst, weights=rank[src] * w / out[src], minlength=n)
+        nxt = 0.15 / n + 0.85 * (flow + rank[out == 0].sum() / n)
+        if np.max(np.abs(nxt - rank) / nxt) < 1e-15:
+            rank = nxt
+            break
+        rank = nxt
+    got = {r["node"]: r["rank"] for r in traffic_models.navigation_page_rank(spark, sf001).collect()}
+    assert len(got) == n
+    assert max(abs(got[node] - rank[i]) / rank[i] for node, i in index.items()) <= 1e-6
