@@ -64,15 +64,33 @@ def read_hourly_page_views(spark: SparkSession, table: str) -> DataFrame:
     return read_latest(spark, table, ["hour"], "hour string, page_views bigint")
 
 
-def daily_unique_ips(lines: DataFrame, table: str, checkpoint: str, trigger_once: bool = False) -> StreamingQuery:
+def daily_unique_ips(
+    lines: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger_once: bool = False,
+    retention: str | None = None,
+) -> StreamingQuery:
     """Keep exact distinct addresses per day.
 
-    A stateful dedupe passes each (day, address) pair once, ever; each batch
-    then stores how many new pairs every day gained.  Re-shipped and late rows
-    find their pair already seen and add nothing.
+    A stateful dedupe passes each (day, address) pair once; each batch then
+    stores how many new pairs every day gained.  Re-shipped and late rows find
+    their pair already seen and add nothing.  Without ``retention`` the pairs
+    are kept forever and no row is ever dropped.  With a retention such as
+    ``"7 days"``, a watermark on the day's start evicts the pairs of older days
+    and drops rows that arrive for them, which bounds the state.
     """
     records = ensure(parse_access_log(lines).where(F.col("valid")), "day").where(F.col("day").isNotNull())
-    first_seen = records.select("day", "remote_addr").dropDuplicates(["day", "remote_addr"])
+    pairs = records.select("day", "remote_addr")
+    if retention is None:
+        first_seen = pairs.dropDuplicates(["day", "remote_addr"])
+    else:
+        first_seen = (
+            pairs.withColumn("day_start", F.to_timestamp("day"))
+            .withWatermark("day_start", retention)
+            .dropDuplicates(["day", "remote_addr", "day_start"])
+            .drop("day_start")
+        )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.groupBy("day").agg(F.count(F.lit(1)).alias("unique_ips")), batch_id, table)

@@ -176,3 +176,17 @@ def test_watermarked_hours_drop_late_rows_and_never_double_count(spark, tmp_dir)
     # Rows arriving after the watermark passed their hour are dropped; nothing is counted twice.
     assert emitted and all(0 < v <= exact[h] for h, v in emitted.items())
     assert sum(emitted.values()) < sum(exact.values())
+
+
+def test_daily_unique_ips_with_retention_keeps_recent_days_exact(spark, tmp_dir):
+    from loglens.operators import records as rec
+    from loglens.operators import reports as rp
+
+    lines = _lines(spark)
+    landing = f"{tmp_dir}/landing"
+    for drop in _land_in_two_drops(lines):
+        drop.write.mode("append").parquet(landing)
+        sj.daily_unique_ips(sj.line_stream(spark, landing), f"{tmp_dir}/t", f"{tmp_dir}/c", trigger_once=True,
+                            retention="30 days").awaitTermination()
+    got = {r["day"]: r["unique_ips"] for r in sj.read_daily_unique_ips(spark, f"{tmp_dir}/t").collect()}
+    assert got == {r["day"]: r["unique_ips"] for r in rp.unique_ips_by_day(rec.parse_access_log(lines)).collect()}
