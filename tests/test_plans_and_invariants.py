@@ -69,9 +69,11 @@ def test_top_n_limits_before_the_shuffle(spark, sf001):
 
 
 def test_distinct_counts_shuffle_on_key_and_address(spark, sf001):
+    import re
+
     plan = _plan(log_reports.unique_ips_by_day(spark, sf001))
-    assert "hashpartitioning(day" in plan and "remote_addr" in plan.split("hashpartitioning(day", 1)[1].split(")")[0] \
-        or plan.count("hashpartitioning(") >= 2
+    assert re.search(r"hashpartitioning\(day#\d+, remote_addr#\d+", plan), plan
+    assert re.search(r"hashpartitioning\(day#\d+, \d+\)", plan), plan
 
 
 def test_sessions_collapse_requests_before_ordering(spark, sf001):
