@@ -115,13 +115,13 @@ def write_parsed_log(lines: DataFrame, table_path: str, quarantine_path: str) ->
 PRUNING_LIST_MAX = 10_000
 
 
-def _bounded_values(df: DataFrame, column: str, bound: int = PRUNING_LIST_MAX) -> list | None:
+def bounded_values(df: DataFrame, column: str, bound: int = PRUNING_LIST_MAX) -> list | None:
     """The distinct values of ``column`` if there are at most ``bound`` of them, else None."""
     values = [r[0] for r in df.select(column).distinct().limit(bound + 1).collect()]
     return values if len(values) <= bound else None
 
 
-def _in_partitions(df: DataFrame, column: str, values: list | None) -> DataFrame:
+def in_partitions(df: DataFrame, column: str, values: list | None) -> DataFrame:
     """Filter on a partition column to the given values (nulls included); all rows when None."""
     if values is None:
         return df
@@ -147,12 +147,12 @@ def stored_keys_for(
     """
     frames = []
     if path_exists(spark, table_path):
-        days = _bounded_values(batch_records.where(F.col("valid")), "day")
-        stored = _in_partitions(read_parsed_table(spark, table_path), "day", days)
+        days = bounded_values(batch_records.where(F.col("valid")), "day")
+        stored = in_partitions(read_parsed_table(spark, table_path), "day", days)
         frames.append(stored.select(*LINE_KEY))
     if path_exists(spark, quarantine_path):
-        files = _bounded_values(batch_records.where(~F.col("valid")), "file_name")
-        frames.append(_in_partitions(read_quarantine(spark, quarantine_path), "file_name", files).select(*LINE_KEY))
+        files = bounded_values(batch_records.where(~F.col("valid")), "file_name")
+        frames.append(in_partitions(read_quarantine(spark, quarantine_path), "file_name", files).select(*LINE_KEY))
     if not frames:
         return None
     return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
@@ -250,10 +250,10 @@ def upsert_daily_summary(spark: SparkSession, table_path: str, summary_path: str
     The summary is partitioned by day and written with dynamic partition
     overwrite, so only touched days are rewritten; other days stay as stored.
     """
-    days = _bounded_values(touched_days, "day")
+    days = bounded_values(touched_days, "day")
     if days is not None and not days:
         return
-    parsed = _in_partitions(read_parsed_table(spark, table_path), "day", days)
+    parsed = in_partitions(read_parsed_table(spark, table_path), "day", days)
     if days is None:
         parsed = parsed.join(touched_days, "day", "left_semi")
     summary = daily_summary(parsed.where(F.col("day").isNotNull()))
