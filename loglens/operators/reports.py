@@ -324,6 +324,25 @@ def bytes_by_agent(records: DataFrame) -> DataFrame:
     )
 
 
+BROWSER_AGENT = r'^"(Mozilla|Opera)/'
+
+
+def hourly_agent_mix(records: DataFrame) -> DataFrame:
+    """Per hour bucket: valid views, views from browser-like agent keys, other views, browser share.
+
+    An agent key is browser-like when it starts with ``"Mozilla/`` or
+    ``"Opera/``; scripts, crawlers and libraries mostly name themselves.
+    """
+    browser = F.col("http_user_agent").rlike(BROWSER_AGENT)
+    out = (
+        _valid_with(records, "hour")
+        .groupBy("hour")
+        .agg(F.count(F.lit(1)).alias("page_views"), F.count(F.when(browser, F.lit(1))).alias("browser_views"))
+        .withColumn("other_views", F.col("page_views") - F.col("browser_views"))
+    )
+    return out.withColumn("browser_share", (F.col("browser_views") / F.col("page_views")).cast("double"))
+
+
 def reviewed_traffic_by_day(records: DataFrame, reviews: DataFrame) -> DataFrame:
     """Daily valid page views split by the latest review of their client address.
 

@@ -129,6 +129,11 @@ def referrer_daily_unique_ips(spark: SparkSession, tables_dir: str) -> DataFrame
     return rp.referrer_daily_unique_ips(access_records(spark, tables_dir))
 
 
+def hourly_agent_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour bucket: valid views from browser-like and other agent keys."""
+    return rp.hourly_agent_mix(access_records(spark, tables_dir))
+
+
 def top_referrers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``n`` referrer domains with most page views per day, direct traffic excluded."""
     return rp.top_referrers_per_day(access_records(spark, tables_dir), n=10)

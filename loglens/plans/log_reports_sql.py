@@ -196,3 +196,11 @@ SELECT day, count(*) AS page_views,
             THEN count(*) FILTER (WHERE is_automated) / count(*) FILTER (WHERE is_automated IS NOT NULL) END
          AS automated_share
 FROM v LEFT JOIN reviews USING (remote_addr) WHERE day IS NOT NULL GROUP BY day"""
+
+BROWSER_AND_OTHER_VIEWS_PER_HOUR = _V + """
+SELECT hour, count(*) AS page_views,
+       count(*) FILTER (WHERE regexp_matches(http_user_agent, '^"(Mozilla|Opera)/')) AS browser_views,
+       count(*) - count(*) FILTER (WHERE regexp_matches(http_user_agent, '^"(Mozilla|Opera)/')) AS other_views,
+       CAST(count(*) FILTER (WHERE regexp_matches(http_user_agent, '^"(Mozilla|Opera)/')) AS DOUBLE) / count(*)
+         AS browser_share
+FROM v WHERE hour IS NOT NULL GROUP BY hour"""
