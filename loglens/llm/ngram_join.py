@@ -14,18 +14,21 @@ no more rows than scanning lists, given the mean list length of the corpus.
 
 A list is never expanded into all its pairs.  Its members are first compared
 with its most typical member alone; only lists that still hold several
-components are compared pair by pair, and there only pairs whose distances to
-the typical member differ by no more than the allowed distance (the Jaccard
-distance is a metric, so no link is lost).
+components are compared pair by pair, and there only pairs that two exact
+bounds leave open.  The Jaccard distance is a metric, so the distances of a similar
+pair to the typical member differ by no more than the allowed distance.  And
+each set has a bitmap of parities, one bit for each of 512 slots of shingles; sets
+differ in at least as many shingles as their bitmaps differ in bits.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +40,7 @@ from loglens.llm.storage import KeyFilter, stored
 COUNT_SLOTS = 1 << 20
 COUNT_PARTS = 64
 SAMPLED_SHINGLES = 4096
+PARITY_BITS = 512
 
 
 class _ShingleSample:
@@ -145,8 +149,11 @@ def _keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
         for batch in batches:
             nodes, seen = batch["node"].to_pylist(), {}
             sizes, typical, found = [], [], []
-            for node, hashes in zip(nodes, shingle_sets(batch["text"], width), strict=True):
+            parities = np.zeros((len(nodes), PARITY_BITS // 64), np.int64)
+            for row, (node, hashes) in enumerate(zip(nodes, shingle_sets(batch["text"], width), strict=True)):
                 if node not in seen:
+                    odd = np.bincount(hashes & U64(PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+                    parities[row] = np.packbits(odd.astype(np.uint8)).view(np.int64)
                     seen[node], own = keys(hashes)
                     found.append(own.view(np.int64))
                 else:
@@ -155,8 +162,9 @@ def _keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 typical.append(seen[node])
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))
-            columns = [batch["id"], batch["node"], pa.array(sizes, pa.int64()), pa.array(typical, pa.int32()), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "node", "n_shingles", "typical", "keys"])
+            parity = pa.array([x.tolist() if x.any() else None for x in parities], pa.list_(pa.int64()))
+            columns = [batch["id"], batch["node"], pa.array(sizes, pa.int64()), pa.array(typical, pa.int32()), parity, lists]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "node", "n_shingles", "typical", "parity", "keys"])
 
     schema = T.StructType(
         [
@@ -164,6 +172,7 @@ def _keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
             T.StructField("node", T.LongType()),
             T.StructField("n_shingles", T.LongType()),
             T.StructField("typical", T.IntegerType()),
+            T.StructField("parity", T.ArrayType(T.LongType())),
             T.StructField("keys", T.ArrayType(T.LongType())),
         ]
     )
@@ -240,9 +249,13 @@ def link_near_duplicates(
         .select("key", "node", "centre", F.coalesce("component", "node").alias("component"))
     )
     open_keys = placed.groupBy("key").agg((F.min("component") != F.max("component")).alias("open")).where("open").select("key")
-    rest = placed.join(open_keys, "key").join(known, ["node", "centre"], "left").fillna(0.0, ["far"])
-    rest = stored(rest.select("key", "node", "component", "far"), "open-lists")
-    other = rest.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "far")))
+    bitmaps = described.where("parity is not null").groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("parity").alias("parity"))
+    rest = placed.join(open_keys, "key").join(known, ["node", "centre"], "left").fillna(0.0, ["far"]).join(bitmaps, "node")
+    words = [F.col("parity")[k].alias(f"parity_{k}") for k in range(PARITY_BITS // 64)]
+    rest = stored(rest.select("key", "node", "component", "far", "size", *words), "open-lists")
+    other = rest.select("key", *(F.col(c).alias(f"other_{c}") for c in rest.columns[1:]))
+    differing = reduce(Column.__add__, (F.bit_count(F.col(f"parity_{k}").bitwiseXOR(F.col(f"other_parity_{k}"))) for k in range(PARITY_BITS // 64)))
+    differing = F.greatest(differing, F.abs(F.col("size") - F.col("other_size")))
     reach = 1 - percent / 100 + 1e-9
     pairs = rest.join(other, "key").where(
         (F.col("node") < F.col("other_node"))
@@ -250,6 +263,7 @@ def link_near_duplicates(
         & (F.col("far") > 0)
         & (F.col("other_far") > 0)
         & (F.abs(F.col("far") - F.col("other_far")) <= reach)
+        & (differing * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent))
     )
     pairs = pairs.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
     links = spokes.union(_compared(pairs, candidates, width)).where(near)
