@@ -33,12 +33,13 @@ REASON_ERROR_STATUS = "error_status"
 # English three-letter month abbreviations, January first.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-# Shape of the time field: day/Mon/year:HH:mm:ss, one- or two-digit day.
-_TIME_SHAPE = r"^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DIGITS = r"^[0-9]+$"
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-_ZONE_SHAPE = r"^[+-][0-9]{4}\]$"
-_DOTTED_QUAD = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"
+# Shape of the time field: day/Mon/year:HH:mm:ss, one- or two-digit day.  Patterns end in \z,
+# since $ would also match before a final line break.
+_TIME_SHAPE = r"^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+_DIGITS = r"^[0-9]+\z"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+_ZONE_SHAPE = r"^[+-][0-9]{4}\]\z"
+_DOTTED_QUAD = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
 
 
 def line_tokens(value: Column) -> Column:
@@ -138,7 +139,8 @@ def event_instant(ts: Column, offset_seconds: Column) -> Column:
     The wall clock is read as if it were UTC, then the offset is subtracted, so
     no session time zone takes part.
     """
-    wall_seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    days = F.unix_date(ts.cast("date")).cast("bigint")
+    wall_seconds = days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
     return F.timestamp_seconds(wall_seconds - offset_seconds)
 
 

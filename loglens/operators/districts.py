@@ -18,8 +18,6 @@ from loglens.operators.records import ensure
 UNKNOWN = "unknown"
 MAX_IPV4 = 4294967295
 BLOCK_BITS = 16
-# Block lists up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def range_blocks(ranges: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
@@ -39,16 +37,10 @@ def range_blocks(ranges: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     )
 
 
-def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when a count shows it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def address_districts(
     addresses: DataFrame,
     ranges: DataFrame,
     addr: str = "remote_addr",
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Each row of ``addresses`` with ``ip_number`` and its ``district`` (``unknown`` if none).
 
@@ -56,7 +48,7 @@ def address_districts(
     ``ip_number``.  Range endpoints belong to the range.  Ranges must not overlap
     (see ``district_range_check``); then each address matches at most once.
     """
-    blocks = _maybe_broadcast(range_blocks(ranges), broadcast_max_rows)
+    blocks = range_blocks(ranges)
     numbered = addresses.withColumn("ip_number", fx.ipv4_number(F.col(addr))).withColumn(
         "_block", F.shiftright("ip_number", BLOCK_BITS)
     )
@@ -99,8 +91,7 @@ def district_daily_traffic(records: DataFrame, ranges: DataFrame) -> DataFrame:
         .groupBy("day", "remote_addr")
         .agg(F.count(F.lit(1)).alias("views"))
     )
-    districts = address_districts(per_day_addr.select("remote_addr").distinct(), ranges)
-    located = per_day_addr.join(districts.select("remote_addr", "district"), "remote_addr")
+    located = address_districts(per_day_addr, ranges)
     return located.groupBy("day", "district").agg(
         F.sum("views").cast("bigint").alias("page_views"),
         F.count(F.lit(1)).alias("unique_ips"),

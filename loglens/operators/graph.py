@@ -42,7 +42,7 @@ def page_rank(
     target: str = "target",
     weight: str = "views",
     damping: float = 0.85,
-    tolerance: float = 1e-13,
+    tolerance: float = 1e-9,
     max_iterations: int = 500,
 ) -> DataFrame:
     """Weighted PageRank: one row per node (every source and target) with ``rank``.
@@ -50,7 +50,8 @@ def page_rank(
     Ranks are positive and sum to 1.  Each step's result is checkpointed to
     the session's checkpoint folder, so lineage stays one step long and a lost
     executor costs one step.  The loop stops when no node's value changes by
-    more than ``tolerance`` relative to its value.
+    more than ``tolerance`` relative to its value, and fails if that takes more
+    than ``max_iterations`` steps, rather than return unfinished ranks.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -82,6 +83,8 @@ def page_rank(
         y = y_next
         if change is None or change <= tolerance:
             break
+    else:
+        raise RuntimeError(f"page_rank did not converge in {max_iterations} steps; last change {change}")
     total = y.agg(F.sum("y").alias("_total")).withColumn("_k", F.lit(0))
     return (
         y.withColumn("_k", F.lit(0))

@@ -276,16 +276,9 @@ def client_first_last_seen(records: DataFrame) -> DataFrame:
 def daily_new_clients(records: DataFrame) -> DataFrame:
     """Per day, addresses seen for the first time and addresses seen on an earlier day."""
     pairs = _valid_with(records, "day").select("day", "remote_addr").distinct()
-    first_day = pairs.groupBy("remote_addr").agg(F.min("day").alias("first_day"))
-    new = first_day.groupBy(F.col("first_day").alias("day")).agg(
-        F.count(F.lit(1)).alias("new_ips")
-    )
-    seen = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("unique_ips"))
-    return seen.join(new, "day", "left").select(
-        "day",
-        F.coalesce("new_ips", F.lit(0)).cast("bigint").alias("new_ips"),
-        (F.col("unique_ips") - F.coalesce("new_ips", F.lit(0))).cast("bigint").alias("returning_ips"),
-    )
+    first_day = F.min("day").over(Window.partitionBy("remote_addr"))
+    marked = pairs.select("day", (F.col("day") == first_day).alias("is_new"))
+    return marked.groupBy("day").agg(F.count_if("is_new").alias("new_ips"), F.count_if(~F.col("is_new")).alias("returning_ips"))
 
 
 def iso_week_label(day) -> "F.Column":

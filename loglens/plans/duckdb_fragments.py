@@ -40,7 +40,7 @@ records AS (
     CASE WHEN ntok < 12 THEN 'too_few_tokens'
          WHEN NOT regexp_full_match(status, '[0-9]+') OR TRY_CAST(status AS INTEGER) IS NULL THEN 'bad_status'
          WHEN TRY_CAST(status AS INTEGER) >= 400 THEN 'error_status' END AS reason,
-    CASE WHEN regexp_full_match(time_local, '[0-9]{{1,2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    CASE WHEN regexp_full_match(time_local, '[0-9]{{1,2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-5][0-9]')
          THEN try_strptime(time_local, '%d/%b/%Y:%H:%M:%S') END AS event_time,
     strftime(event_time, '%Y-%m-%d') AS day,
     strftime(event_time, '%Y-%m-%d:%H') AS hour,

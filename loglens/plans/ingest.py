@@ -49,6 +49,7 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("value", T.StringType()),
         T.StructField("reason", T.StringType()),
         T.StructField("file_name", T.StringType()),
+        T.StructField("file_bucket", T.IntegerType()),
     ]
 )
 SUMMARY_SCHEMA = T.StructType(
@@ -82,7 +83,8 @@ def _write_split(records: DataFrame, table_path: str, quarantine_path: str, mode
     valid = records.where(F.col("valid")).select(*PARSED_COLUMNS)
     valid.repartitionByRange("day", *LINE_KEY).write.mode(mode).partitionBy("day").parquet(table_path)
     invalid = records.where(~F.col("valid")).select("file_name", "line_no", "first_arrived_at", "value", "reason")
-    invalid.repartitionByRange(*LINE_KEY).write.mode(mode).partitionBy("file_name").parquet(quarantine_path)
+    invalid = with_file_bucket(invalid).repartitionByRange("file_bucket", *LINE_KEY)
+    invalid.write.mode(mode).partitionBy("file_bucket").parquet(quarantine_path)
 
 
 def read_parsed_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -91,7 +93,7 @@ def read_parsed_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """The quarantine (partitioned by file name): file_name, line_no, first_arrived_at, value, reason."""
+    """The quarantine (partitioned by file bucket): file_name, line_no, first_arrived_at, value, reason."""
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select(
         "file_name", "line_no", "first_arrived_at", "value", "reason"
     )
@@ -111,20 +113,21 @@ def write_parsed_log(lines: DataFrame, table_path: str, quarantine_path: str) ->
         records.unpersist()
 
 
-# Largest number of distinct values used as a literal partition filter.
-PRUNING_LIST_MAX = 10_000
+# Tables keyed by log file are partitioned by this many hash buckets of its name, however many files there are.
+FILE_BUCKETS = 256
 
 
-def bounded_values(df: DataFrame, column: str, bound: int = PRUNING_LIST_MAX) -> list | None:
-    """The distinct values of ``column`` if there are at most ``bound`` of them, else None."""
-    values = [r[0] for r in df.select(column).distinct().limit(bound + 1).collect()]
-    return values if len(values) <= bound else None
+def with_file_bucket(df: DataFrame) -> DataFrame:
+    return df.withColumn("file_bucket", F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int"))
 
 
-def in_partitions(df: DataFrame, column: str, values: list | None) -> DataFrame:
-    """Filter on a partition column to the given values (nulls included); all rows when None."""
-    if values is None:
-        return df
+def partition_values(df: DataFrame, column: str) -> list:
+    """The distinct values of a partition column: calendar days or file buckets, so few by design."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def in_partitions(df: DataFrame, column: str, values: list) -> DataFrame:
+    """Filter on a partition column to the given values, nulls included."""
     present = [v for v in values if v is not None]
     cond = F.col(column).isin(present) if present else F.lit(False)
     if len(present) < len(values):
@@ -139,20 +142,19 @@ def stored_keys_for(
 
     All copies of a line carry the same text, hence the same parsed day and
     file name.  The record table is partitioned by day and the quarantine by
-    file name, and each is read only for the batch's days or file names, as a
+    a hash bucket of the file name, and each is read only for the batch's days or buckets, as a
     literal partition filter: the check grows with the batch, not with the
-    stored tables.  Days are bounded by the calendar span; file names are used
-    while there are at most ``PRUNING_LIST_MAX``, beyond that the whole key
-    columns are scanned.
+    stored tables.
     """
     frames = []
     if path_exists(spark, table_path):
-        days = bounded_values(batch_records.where(F.col("valid")), "day")
+        days = partition_values(batch_records.where(F.col("valid")), "day")
         stored = in_partitions(read_parsed_table(spark, table_path), "day", days)
         frames.append(stored.select(*LINE_KEY))
     if path_exists(spark, quarantine_path):
-        files = bounded_values(batch_records.where(~F.col("valid")), "file_name")
-        frames.append(in_partitions(read_quarantine(spark, quarantine_path), "file_name", files).select(*LINE_KEY))
+        buckets = partition_values(with_file_bucket(batch_records.where(~F.col("valid"))), "file_bucket")
+        quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+        frames.append(in_partitions(quarantine, "file_bucket", buckets).select(*LINE_KEY))
     if not frames:
         return None
     return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
@@ -250,7 +252,7 @@ def upsert_daily_summary(spark: SparkSession, table_path: str, summary_path: str
     The summary is partitioned by day and written with dynamic partition
     overwrite, so only touched days are rewritten; other days stay as stored.
     """
-    days = bounded_values(touched_days, "day")
+    days = partition_values(touched_days, "day")
     if days is not None and not days:
         return
     parsed = in_partitions(read_parsed_table(spark, table_path), "day", days)

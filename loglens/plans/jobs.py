@@ -15,67 +15,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import districts as dt
+from loglens.operators import reports as reports_of
 from loglens.operators import text as tx
 from loglens.operators.records import ensure, parse_access_log
 from loglens.sources.files import overwrite_report, read_lines, read_report
-from loglens.sources.tables import read_table, scratch_dir, spread_scan
+from loglens.sources.tables import read_table, scratch_dir
 
-def _timed(rollup: DataFrame) -> DataFrame:
-    return rollup.where(F.col("hour").isNotNull())
 
 
-def _views():
-    return F.sum("views").cast("bigint").alias("page_views")
+def _rolled_up(key: str, measure: str) -> Callable[[DataFrame], DataFrame]:
+    """A report from the rows of ``traffic_groups`` that are grouped by ``key`` (and address, where distinct ones count)."""
+    total = {
+        "page_views": F.sum("views").cast("bigint"),
+        "bytes_sent": F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint"),
+        "unique_ips": F.count("remote_addr"),
+    }[measure]
+    timed = F.col(key).isNotNull() if key in ("day", "hour") else F.lit(True)
+    return lambda groups: groups.where((F.col("grouped_by") == key) & timed).groupBy(key).agg(total.alias(measure))
 
 
-def rollup_page_views_by_day(rollup: DataFrame) -> DataFrame:
-    return _timed(rollup).groupBy("day").agg(_views())
-
-
-def rollup_page_views_by_hour(rollup: DataFrame) -> DataFrame:
-    return _timed(rollup).groupBy("hour").agg(_views())
-
-
-def rollup_page_views_by_agent(rollup: DataFrame) -> DataFrame:
-    return rollup.groupBy("agent").agg(_views())
-
-
-def rollup_bytes_by_day(rollup: DataFrame) -> DataFrame:
-    return _timed(rollup).groupBy("day").agg(F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes_sent"))
-
-
-def rollup_unique_ips_by_day(rollup: DataFrame) -> DataFrame:
-    return _timed(rollup).groupBy("day").agg(F.count_distinct("remote_addr").alias("unique_ips"))
-
-
-def rollup_unique_ips_by_referrer(rollup: DataFrame) -> DataFrame:
-    return rollup.groupBy("referrer_domain").agg(F.count_distinct("remote_addr").alias("unique_ips"))
-
-
-# Report folder name -> (report over the traffic rollup, key column, measure column).
+# Report folder name -> (report operator over records, key column, measure column).
 LOG_REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str, str]] = {
-    "pv": (rollup_page_views_by_day, "day", "page_views"),
-    "time": (rollup_page_views_by_hour, "hour", "page_views"),
-    "browser": (rollup_page_views_by_agent, "agent", "page_views"),
-    "bytes": (rollup_bytes_by_day, "day", "bytes_sent"),
-    "ip": (rollup_unique_ips_by_day, "day", "unique_ips"),
-    "domainip": (rollup_unique_ips_by_referrer, "referrer_domain", "unique_ips"),
+    "pv": (reports_of.page_views_by_day, "day", "page_views"),
+    "time": (reports_of.page_views_by_hour, "hour", "page_views"),
+    "browser": (reports_of.page_views_by_agent, "agent", "page_views"),
+    "bytes": (reports_of.bytes_by_day, "day", "bytes_sent"),
+    "ip": (reports_of.unique_ips_by_day, "day", "unique_ips"),
+    "domainip": (reports_of.unique_ips_by_referrer, "referrer_domain", "unique_ips"),
 }
 
 
-def traffic_rollup(records: DataFrame) -> DataFrame:
-    """Valid traffic pre-aggregated per (hour, day, agent, referrer domain, address).
+def traffic_groups(records: DataFrame) -> DataFrame:
+    """Valid traffic grouped in one pass by hour, by agent, by (day, address) and by (referrer domain, address).
 
-    Every one of the six reports is an exact roll-up of these rows (views and
-    non-null byte sums add up; distinct addresses per day or per domain are
-    distinct addresses of the rows), and there are far fewer of them than log
-    lines, so they are what the job keeps between reports.  Untimed rows keep
-    a null hour and day: the agent and domain reports count them.
+    ``grouped_by`` names the first column of a row's grouping.  Each of the six reports is an exact
+    roll-up of one of these groupings, which have far fewer rows than the log.
     """
     valid = ensure(records.where(F.col("valid")), "day", "hour", "bytes_sent", "referrer_domain")
-    return valid.groupBy(
-        "hour", "day", F.col("http_user_agent").alias("agent"), "referrer_domain", "remote_addr"
-    ).agg(F.count(F.lit(1)).alias("views"), F.sum("bytes_sent").alias("bytes"))
+    valid = valid.withColumnRenamed("http_user_agent", "agent")
+    keys = ["hour", "agent", "day", "referrer_domain", "remote_addr"]
+    sets = [["hour"], ["agent"], ["day", "remote_addr"], ["referrer_domain", "remote_addr"]]
+    grouped = valid.groupingSets([[F.col(c) for c in cols] for cols in sets], *keys)
+    named = F.coalesce(*(F.when(F.grouping(c) == 0, F.lit(c)) for c in keys[:4]))
+    return grouped.agg(F.count(F.lit(1)).alias("views"), F.sum("bytes_sent").alias("bytes"), named.alias("grouped_by"))
 
 
 def load_lines(spark: SparkSession, source, input_format: str = "text") -> DataFrame:
@@ -83,9 +65,9 @@ def load_lines(spark: SparkSession, source, input_format: str = "text") -> DataF
     if isinstance(source, DataFrame):
         return source.select("value")
     if input_format == "text":
-        return spread_scan(read_lines(spark, source))
+        return read_lines(spark, source)
     if input_format == "parquet":
-        return spread_scan(spark.read.parquet(source).select("value"))
+        return spark.read.parquet(source).select("value")
     raise ValueError(f"unknown input format {input_format!r}")
 
 
@@ -98,25 +80,28 @@ def run_log_reports(
 ) -> list[str]:
     """Write the chosen traffic reports (default: all six) as sibling folders of ``output_root``.
 
-    The input is read and parsed once into the traffic rollup, which is
-    persisted (memory, then disk) and feeds every report.  Each report folder is replaced as a whole; its ``_SUCCESS`` marker
+    A single report runs on its own.  For several, the input is read and parsed
+    once into ``traffic_groups``, which is persisted (memory, then disk) and feeds them all.  Each report folder is replaced as a whole; its ``_SUCCESS`` marker
     appears only when its write completed.  Returns the folders written.
     """
     names = list(LOG_REPORTS) if reports is None else list(reports)
     unknown = [n for n in names if n not in LOG_REPORTS]
     if unknown:
         raise ValueError(f"unknown reports {unknown}; choose from {list(LOG_REPORTS)}")
-    rollup = traffic_rollup(parse_access_log(load_lines(spark, source, input_format)))
-    rollup = rollup.persist(StorageLevel.MEMORY_AND_DISK)
+    records = parse_access_log(load_lines(spark, source, input_format))
+    if len(names) > 1:
+        records = traffic_groups(records).persist(StorageLevel.MEMORY_AND_DISK)
     written = []
     try:
         for name in names:
             report, key, value = LOG_REPORTS[name]
             path = f"{output_root.rstrip('/')}/{name}"
-            overwrite_report(report(rollup), path, key, value)
+            if len(names) > 1:
+                report = _rolled_up(key, value)
+            overwrite_report(report(records), path, key, value)
             written.append(path)
     finally:
-        rollup.unpersist()
+        records.unpersist()
     return written
 
 

@@ -13,21 +13,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the session has cores.
-
-    A single small file is read as one split, which would leave CPU-heavy
-    parsing on one core.  Large inputs arrive in many splits and pass through
-    untouched, so this never adds a shuffle at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan as it is
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (``spark.checkpoint.dir``).
 

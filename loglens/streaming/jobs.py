@@ -20,7 +20,7 @@ from loglens.operators import text as tx
 from loglens.operators.records import ensure, parse_access_log
 from loglens.operators.sessions import merge_pieces, pieces_to_sessions, request_pieces, sessions_to_pieces
 from loglens.operators.shipping import LINE_KEY, dedupe_access_lines
-from loglens.plans.ingest import append_new_lines, bounded_values, in_partitions
+from loglens.plans.ingest import append_new_lines, in_partitions, partition_values, with_file_bucket
 from loglens.sources.tables import checkpoint_root, path_exists
 from loglens.streaming.tables import batch_writer, read_latest, read_latest_groups, read_summed, write_batch
 
@@ -203,7 +203,7 @@ def client_sessions(
     """Sessionise clients continuously; late lines may extend or merge earlier sessions.
 
     Each micro-batch keeps only lines whose (file, line) key no earlier batch
-    stored (reading only the key partitions of the batch's files), then chains their valid, timed requests with the stored sessions
+    stored (reading only the key partitions of the batch's file buckets), then chains their valid, timed requests with the stored sessions
     of the clients they belong to (sessions are mergeable intervals), and
     stores those clients' new session lists.  Work per batch grows with the
     batch and the touched clients' session counts, not their request history.
@@ -216,15 +216,14 @@ def client_sessions(
         lines_once = dedupe_access_lines(batch).checkpoint()
         fresh = lines_once
         if path_exists(spark, keys_table):
-            seen = spark.read.schema("line_no bigint, batch_id bigint, file_name string").parquet(keys_table)
-            seen = in_partitions(seen, "file_name", bounded_values(lines_once, "file_name"))
+            seen = spark.read.schema("file_name string, line_no bigint, batch_id bigint, file_bucket int").parquet(keys_table)
+            seen = in_partitions(seen, "file_bucket", partition_values(with_file_bucket(lines_once), "file_bucket"))
             fresh = fresh.join(seen.where(F.col("batch_id") < batch_id).select(*LINE_KEY), LINE_KEY, "left_anti")
         fresh = fresh.checkpoint()
-        # Keys are partitioned by file and tagged with their batch: a replay ignores its own
+        # Keys are partitioned by file bucket and tagged with their batch: a replay ignores its own
         # earlier attempt, and a repeated key row changes no anti-join.
-        fresh.select("line_no", F.lit(batch_id).cast("bigint").alias("batch_id"), "file_name").write.mode(
-            "append"
-        ).partitionBy("file_name").parquet(keys_table)
+        keys = with_file_bucket(fresh.select("file_name", "line_no", F.lit(batch_id).cast("bigint").alias("batch_id")))
+        keys.write.mode("append").partitionBy("file_bucket").parquet(keys_table)
         records = ensure(
             parse_access_log(fresh.withColumnRenamed("first_arrived_at", "arrived_at"), with_zone=True)
             .where(F.col("valid")),
