@@ -19,7 +19,6 @@ from loglens.llm.personal_data import let
 BIN_BITS = 6
 #: Bits that hold a k-mer's position beside its hash.
 PLACE_BITS = 24
-_WHOLE = 2**31 - 1
 
 
 def order_min_hash(text: Column) -> Column:
@@ -33,8 +32,8 @@ def order_min_hash(text: Column) -> Column:
     words = F.split(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+", -1)
 
     def joined(hashes: Column) -> Column:
-        pairs = F.zip_with(hashes, F.slice(hashes, 2, _WHOLE), lambda a, b: F.xxhash64(a, b))
-        return F.zip_with(pairs, F.slice(hashes, 3, _WHOLE), lambda a, b: F.xxhash64(a, b))
+        pairs = F.zip_with(hashes, F.slice(hashes, 2, F.size(hashes)), lambda a, b: F.xxhash64(a, b))
+        return F.zip_with(pairs, F.slice(hashes, 3, F.size(hashes)), lambda a, b: F.xxhash64(a, b))
 
     def least_two(ranked: Column) -> Column:
         return F.filter(ranked, lambda x, i: (i < 2) | (bin_of(F.get(ranked, F.greatest(i - 2, F.lit(0)))) != bin_of(x)))
