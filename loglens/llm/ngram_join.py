@@ -14,11 +14,13 @@ no more rows than scanning lists, given the mean list length of the corpus.
 
 A list is never expanded into all its pairs.  Its members are first compared
 with its most typical member alone; only lists that still hold several
-components are compared pair by pair, and there only pairs that two exact
-bounds leave open.  The Jaccard distance is a metric, so the distances of a similar
-pair to the typical member differ by no more than the allowed distance.  And
-each set has a bitmap of parities, one bit for each of 512 slots of shingles; sets
-differ in at least as many shingles as their bitmaps differ in bits.
+components are compared further, among members of similar sizes.
+
+Texts are read again only for pairs that exact bounds leave open.  Each set has
+a bitmap of parities, one bit for each of 512 slots of shingles; sets differ in
+at least as many shingles as their bitmaps differ in bits.  And the Jaccard
+distance is a metric, so the distances of a similar pair to the typical member
+differ by no more than the allowed distance.
 """
 
 from __future__ import annotations
@@ -148,21 +150,21 @@ def _keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
     def describe(batches):
         for batch in batches:
             nodes, seen = batch["node"].to_pylist(), {}
-            sizes, typical, found = [], [], []
-            parities = np.zeros((len(nodes), PARITY_BITS // 64), np.int64)
-            for row, (node, hashes) in enumerate(zip(nodes, shingle_sets(batch["text"], width), strict=True)):
+            sizes, typical, found, parities = [], [], [], []
+            for node, hashes in zip(nodes, shingle_sets(batch["text"], width), strict=True):
                 if node not in seen:
                     odd = np.bincount(hashes & U64(PARITY_BITS - 1), minlength=PARITY_BITS) & 1
-                    parities[row] = np.packbits(odd.astype(np.uint8)).view(np.int64)
+                    parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64).tolist())
                     seen[node], own = keys(hashes)
                     found.append(own.view(np.int64))
                 else:
+                    parities.append(None)
                     found.append(np.zeros(0, np.int64))
                 sizes.append(len(hashes))
                 typical.append(seen[node])
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))
-            parity = pa.array([x.tolist() if x.any() else None for x in parities], pa.list_(pa.int64()))
+            parity = pa.array(parities, pa.list_(pa.int64()))
             columns = [batch["id"], batch["node"], pa.array(sizes, pa.int64()), pa.array(typical, pa.int32()), parity, lists]
             yield pa.RecordBatch.from_arrays(columns, ["id", "node", "n_shingles", "typical", "parity", "keys"])
 
@@ -179,6 +181,18 @@ def _keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return texts.select("id", "node", "text").mapInArrow(describe, schema)
 
 
+def _other(sets: DataFrame) -> DataFrame:
+    """``sets`` as the second side of a pair."""
+    return sets.select(*(F.col(c).alias(f"other_{c}") for c in sets.columns))
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether the sizes and parity bitmaps of two sets leave it open that they are similar."""
+    words = (F.bit_count(F.col(f"parity_{k}").bitwiseXOR(F.col(f"other_parity_{k}"))) for k in range(PARITY_BITS // 64))
+    differing = F.greatest(reduce(Column.__add__, words), F.abs(F.col("size") - F.col("other_size")))
+    return differing * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """``pairs`` (a, b) with the sizes of the intersection and the union of their shingle sets."""
 
@@ -237,7 +251,14 @@ def link_near_duplicates(
     candidates = stored(candidates.groupBy("node").agg(F.first("text").alias("text")), "candidate-texts")
 
     near = f"100 * common >= {int(percent)} * total"
-    spokes = lists.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    words = [F.col("parity")[k].alias(f"parity_{k}") for k in range(PARITY_BITS // 64)]
+    bitmaps = described.where("parity is not null").groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("parity").alias("parity"))
+    bitmaps = bitmaps.join(lists.select("node").distinct(), "node", "left_semi").select("node", "size", *words)
+    bitmaps = stored(bitmaps, "parity-bitmaps")
+
+    spokes = lists.where("node != centre").select("node", F.col("centre").alias("other_node")).distinct()
+    spokes = spokes.join(bitmaps, "node").join(_other(bitmaps), "other_node").where(_may_be_similar(percent))
+    spokes = spokes.select(F.col("node").alias("a"), F.col("other_node").alias("b"))
     spokes = stored(_compared(spokes, candidates, width), "compared")
     grouped = connected_components(spokes.where(near))
 
@@ -249,21 +270,18 @@ def link_near_duplicates(
         .select("key", "node", "centre", F.coalesce("component", "node").alias("component"))
     )
     open_keys = placed.groupBy("key").agg((F.min("component") != F.max("component")).alias("open")).where("open").select("key")
-    bitmaps = described.where("parity is not null").groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("parity").alias("parity"))
-    rest = placed.join(open_keys, "key").join(known, ["node", "centre"], "left").fillna(0.0, ["far"]).join(bitmaps, "node")
-    words = [F.col("parity")[k].alias(f"parity_{k}") for k in range(PARITY_BITS // 64)]
-    rest = stored(rest.select("key", "node", "component", "far", "size", *words), "open-lists")
-    other = rest.select("key", *(F.col(c).alias(f"other_{c}") for c in rest.columns[1:]))
-    differing = reduce(Column.__add__, (F.bit_count(F.col(f"parity_{k}").bitwiseXOR(F.col(f"other_parity_{k}"))) for k in range(PARITY_BITS // 64)))
-    differing = F.greatest(differing, F.abs(F.col("size") - F.col("other_size")))
+    # Pairs with the typical member are settled.  Its distance is unknown where the bitmaps ruled it out.
+    rest = placed.where("node != centre").join(open_keys, "key").join(known, ["node", "centre"], "left").join(bitmaps, "node")
+    # Sets of similar sizes are in one band of sizes or in two that follow each other.
+    rest = rest.drop("centre").withColumn("band", F.floor(F.log("size") / math.log(100.1 / percent)))
+    rest = stored(rest, "open-lists")
+    larger = _other(rest).withColumn("band", F.explode(F.array(F.col("other_band"), F.col("other_band") - 1)))
     reach = 1 - percent / 100 + 1e-9
-    pairs = rest.join(other, "key").where(
-        (F.col("node") < F.col("other_node"))
+    pairs = rest.join(larger.withColumnRenamed("other_key", "key"), ["key", "band"]).where(
+        (F.struct("size", "node") < F.struct("other_size", "other_node"))
         & (F.col("component") != F.col("other_component"))
-        & (F.col("far") > 0)
-        & (F.col("other_far") > 0)
-        & (F.abs(F.col("far") - F.col("other_far")) <= reach)
-        & (differing * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent))
+        & F.coalesce(F.abs(F.col("far") - F.col("other_far")) <= reach, F.lit(True))
+        & _may_be_similar(percent)
     )
     pairs = pairs.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
     links = spokes.union(_compared(pairs, candidates, width)).where(near)
