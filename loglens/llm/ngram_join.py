@@ -214,6 +214,10 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
             columns = [batch["a"], batch["b"], pa.array(common, pa.int64()), pa.array(union, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "common", "total"])
 
+    pairs = stored(pairs, "open-pairs")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    texts = KeyFilter(nodes).select(texts.select("node", "text"), "node").join(nodes.distinct(), "node", "left_semi")
+    texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")), "paired-texts")
     sides = [texts.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(compare, "a long, b long, common long, total long")
 
@@ -246,10 +250,6 @@ def link_near_duplicates(
         .where("varied")
     )
     lists = stored(lists.select("key", "node", "centre"), "shared-keys")
-    candidates = KeyFilter(lists.select("node")).select(texts.select("node", "text"), "node")
-    candidates = candidates.join(lists.select("node").distinct(), "node", "left_semi")
-    candidates = stored(candidates.groupBy("node").agg(F.first("text").alias("text")), "candidate-texts")
-
     near = f"100 * common >= {int(percent)} * total"
     words = [F.col("parity")[k].alias(f"parity_{k}") for k in range(PARITY_BITS // 64)]
     bitmaps = described.where("parity is not null").groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("parity").alias("parity"))
@@ -259,7 +259,7 @@ def link_near_duplicates(
     spokes = lists.where("node != centre").select("node", F.col("centre").alias("other_node")).distinct()
     spokes = spokes.join(bitmaps, "node").join(_other(bitmaps), "other_node").where(_may_be_similar(percent))
     spokes = spokes.select(F.col("node").alias("a"), F.col("other_node").alias("b"))
-    spokes = stored(_compared(spokes, candidates, width), "compared")
+    spokes = stored(_compared(spokes, texts, width), "compared")
     grouped = connected_components(spokes.where(near))
 
     # What is left: lists whose members are not all in one component yet.
@@ -284,7 +284,7 @@ def link_near_duplicates(
         & _may_be_similar(percent)
     )
     pairs = pairs.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
-    links = spokes.union(_compared(pairs, candidates, width)).where(near)
+    links = spokes.union(_compared(pairs, texts, width)).where(near)
     nodes = connected_components(links)
 
     members = described.select("id", "node", "n_shingles").join(nodes, "node", "left")
