@@ -262,16 +262,17 @@ def link_near_duplicates(
     spokes = stored(_compared(spokes, texts, width), "compared")
     grouped = connected_components(spokes.where(near))
 
-    # What is left: lists whose members are not all in one component yet.
+    # Pairs with the typical member are settled.  What is left: lists whose other members are not all in one component.
     known = spokes.select(F.col("a").alias("node"), F.col("b").alias("centre"), (1 - F.col("common") / F.col("total")).alias("far"))
     placed = (
-        lists.distinct()
+        lists.where("node != centre")
+        .distinct()
         .join(grouped, "node", "left")
         .select("key", "node", "centre", F.coalesce("component", "node").alias("component"))
     )
     open_keys = placed.groupBy("key").agg((F.min("component") != F.max("component")).alias("open")).where("open").select("key")
-    # Pairs with the typical member are settled.  Its distance is unknown where the bitmaps ruled it out.
-    rest = placed.where("node != centre").join(open_keys, "key").join(known, ["node", "centre"], "left").join(bitmaps, "node")
+    # The distance to the typical member is unknown where the bitmaps ruled that pair out.
+    rest = placed.join(open_keys, "key").join(known, ["node", "centre"], "left").join(bitmaps, "node")
     # Sets of similar sizes are in one band of sizes or in two that follow each other.
     rest = rest.drop("centre").withColumn("band", F.floor(F.log("size") / math.log(100.1 / percent)))
     rest = stored(rest, "open-lists")
