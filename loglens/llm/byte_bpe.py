@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces that a worker remembers, and the length up to which it does.
-REMEMBERED_PIECES, REMEMBERED_CHARS = 1 << 18, 64
+REMEMBERED_PIECES, REMEMBERED_CHARS = 1 << 19, 64
 _NO_PAIR = 1 << 62
 
 
