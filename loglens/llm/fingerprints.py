@@ -1,11 +1,11 @@
 """Text fingerprints by Order MinHash, as column expressions without Python.
 
-The k-mers of a text are its runs of three words.  They are dealt into bins by
-their hash, and each bin selects its two least: ordered by hash, then position, so
-that occurrences of one k-mer count separately, in their order.  The selected two are
-put back in text order and hashed as a tuple.  Two texts agree in a bin if they share both
-k-mers in the same order, so likeness falls with edit distance: moving passages
-lowers it as well as replacing them.
+The k-mers of a text are its runs of three words.  Each is hashed together with the
+number of times it occurred before in the text, so that occurrences of one k-mer count
+separately.  They are dealt into bins by this hash, and each bin selects its two least.
+The selected two are put back in text order and hashed as a tuple.  Two texts agree in a
+bin if they share both occurrences in the same order, so likeness falls with edit distance:
+moving or repeating passages lowers it as well as replacing them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.personal_data import let
 
-#: Bits of a k-mer's hash that choose its bin: 64 bins.
+#: Bits of an occurrence's hash that choose its bin: 64 bins.
 BIN_BITS = 6
 #: Bits that hold a k-mer's position beside its hash.
 PLACE_BITS = 24
@@ -35,6 +35,22 @@ def order_min_hash(text: Column) -> Column:
         pairs = F.zip_with(hashes, F.slice(hashes, 2, F.size(hashes)), lambda a, b: F.xxhash64(a, b))
         return F.zip_with(pairs, F.slice(hashes, 3, F.size(hashes)), lambda a, b: F.xxhash64(a, b))
 
+    def with_place(hashed: Column, i: Column) -> Column:
+        return hashed.bitwiseAND(~place).bitwiseOR(i.cast("long").bitwiseAND(place))
+
+    def numbered(ranked: Column) -> Column:
+        """Hash each k-mer with its number among equal ones, which are neighbours in ``ranked``, in text order."""
+        same = lambda x, i: F.coalesce(F.shiftright(F.get(ranked, i), PLACE_BITS) == F.shiftright(x, PLACE_BITS), F.lit(False))
+        steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(PLACE_BITS))))
+
+        def occurrence(x: Column, i: Column) -> Column:
+            # The number is the largest distance to an equal k-mer before, found by bisection.
+            earlier = F.aggregate(steps, F.lit(0), lambda n, step: F.when(same(x, i - n - step), n + step).otherwise(n))
+            number = F.when(same(x, i - 1), earlier).otherwise(0)
+            return with_place(F.xxhash64(F.shiftright(x, PLACE_BITS), number), x)
+
+        return F.transform(ranked, occurrence)
+
     def least_two(ranked: Column) -> Column:
         return F.filter(ranked, lambda x, i: (i < 2) | (bin_of(F.get(ranked, F.greatest(i - 2, F.lit(0)))) != bin_of(x)))
 
@@ -53,8 +69,8 @@ def order_min_hash(text: Column) -> Column:
         return F.filter(F.transform(chosen, tuple_hash), lambda x: x.isNotNull())
 
     kmers = let(F.transform(words, lambda w: F.xxhash64(w)), joined)
-    placed = F.transform(kmers, lambda h, i: h.bitwiseAND(~place).bitwiseOR(i.cast("long").bitwiseAND(place)))
-    return let(let(F.sort_array(placed), least_two), tuples)
+    occurrences = let(F.sort_array(F.transform(kmers, with_place)), numbered)
+    return let(let(F.sort_array(occurrences), least_two), tuples)
 
 
 def likeness(one: Column, other: Column) -> Column:
