@@ -23,6 +23,7 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 #: An archive file is closed once it holds this many bytes.
 FILE_BYTES = 32 << 20
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d\r\n")
+_START = re.compile(rb"\x1f\x8b\x08|WARC/\d\.\d\r\n")
 _LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)[ \t]*\r$")
 
 
@@ -81,44 +82,86 @@ def _plain(data: bytes) -> Iterator[Piece]:
         at += piece.length
 
 
-def _unpack(data: memoryview, at: int) -> tuple[bytes, int] | None:
-    """The content of the gzip member at ``at`` and where it ends, if it is whole and its checksum is right."""
+def _unpack(data: memoryview, at: int) -> tuple[bytes, int, str]:
+    """The content of the gzip member at ``at`` as far as it unpacks, where reading ended, and how: whole, cut off or damaged."""
     reader, out = zlib.decompressobj(31), []
-    try:
-        for start in range(at, len(data), 1 << 16):
+    for start in range(at, len(data), 1 << 16):
+        before = reader.copy()
+        try:
             out.append(reader.decompress(data[start : start + (1 << 16)]))
-            if reader.eof:
-                return b"".join(out), min(start + (1 << 16), len(data)) - len(reader.unused_data)
+        except zlib.error:
+            break
+        if reader.eof:
+            return b"".join(out), min(start + (1 << 16), len(data)) - len(reader.unused_data), "whole"
+    else:
+        return b"".join(out), len(data), "cut off"
+    # An error discards the output of its call, so the last stretch is read again byte by byte.
+    try:
+        for end in range(start, len(data)):
+            out.append(before.decompress(data[end : end + 1]))
     except zlib.error:
         pass
-    return None
+    return b"".join(out), end, "damaged"
+
+
+def _before_damage(content: bytes, state: str) -> list[Piece]:
+    """The records of a member that is not whole, without those that its damage may have changed.
+
+    In a damaged member, the first record that fails its checks shows where the damage is.  Later text may be
+    copied from damaged text, so later records need a digest of their own.  If no record fails, the damage can be
+    in any, and so it is in a record that is alone.
+    """
+    pieces = list(_plain(content))
+    failed = next((k for k, piece in enumerate(pieces) if piece.gap), len(pieces) if state == "cut off" else 0)
+    if state == "damaged" and len(pieces) == 1:
+        return []
+    checked = lambda piece: piece.headers.get("warc-block-digest", "").lower().startswith("sha1:")
+    return [piece for k, piece in enumerate(pieces) if not piece.gap and (k < failed or checked(piece))]
 
 
 def salvage(data: bytes) -> Iterator[Piece]:
-    """Every readable record of an archive file, compressed by record or not, and the gaps between them.
+    """Every readable record of an archive file, compressed or not, and the gaps between them.
 
-    When a gzip member is damaged, each later member signature is tried until one unpacks.
-    Adjoining damaged ranges are one gap.  Offsets count bytes of the file; for records of a
-    member that holds several, they are those of the member.
+    After damage, reading goes on at the next gzip member that unpacks or the next version line, whichever comes
+    first.  Adjoining ranges without either are one gap.  Offsets count bytes of the file; for records of a
+    member that holds several, they are those of the member.  A member that is damaged or cut off is a gap, and
+    the records unpacked before the damage come as well.
     """
-    if data[:5] == b"WARC/":
-        yield from _plain(data)
-        return
     at, gap, view = 0, 0, memoryview(data)
-    while at < len(data):
-        member = _unpack(view, at) if data[at : at + 3] == GZIP_MAGIC else None
-        if member is None:
-            later = data.find(GZIP_MAGIC, at + 1)
-            at = later if later >= 0 else len(data)
-            continue
+    reason = lacking = "no whole gzip member"
+    broken, broken_end = b"", 0
+    while start := _START.search(data, at):
+        at = start.start()
+        if start[0] == GZIP_MAGIC:
+            lacking = "no whole gzip member"
+            content, end, state = _unpack(view, at)
+            pieces = _plain(content) if state == "whole" else _before_damage(content, state)
+            found = (Piece(at, end - at, piece.headers, piece.block, piece.gap) for piece in pieces)
+            if state != "whole":
+                yield from found
+                if end > broken_end:
+                    broken, broken_end = content, end
+                at += 1
+                continue
+        else:
+            lacking = "no version line"
+            piece, wrong = _parse(data, at)
+            if piece is None:
+                if gap < at:
+                    yield Piece(gap, at - gap, gap=reason)
+                gap, reason, at = at, wrong, at + 1
+                continue
+            if at < broken_end and data[at : at + piece.length] in broken:  # stored uncompressed in a damaged member
+                at += piece.length
+                continue
+            found, end = [piece], at + piece.length
         if gap < at:
-            yield Piece(gap, at - gap, gap="no whole gzip member")
-        content, end = member
-        for piece in _plain(content):
-            yield Piece(at, end - at, piece.headers, piece.block, piece.gap)
+            yield Piece(gap, at - gap, gap=reason)
+        yield from found
         at = gap = end
-    if gap < at:
-        yield Piece(gap, at - gap, gap="no whole gzip member")
+        reason = lacking
+    if gap < len(data):
+        yield Piece(gap, len(data) - gap, gap=reason)
 
 
 def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url", body_column: str = "html") -> DataFrame:
