@@ -214,16 +214,21 @@ def compose_page(words: list[str], draw: random.Random) -> str:
     return f"<html><head><title>{say(1, 12)}</title></head><body data-main>{''.join(before)}{main}{''.join(after)}</body></html>"
 
 
+def sample_pages(pages: DataFrame) -> DataFrame:
+    """``SAMPLED_PAGES`` different pages, those with the least hashes: ``html`` and ``hash``.  Copies count once."""
+    hashed = pages.where("length(html) > 0").select("html", F.xxhash64("html").alias("hash"))
+    least = [row.hash for row in hashed.select("hash").distinct().orderBy("hash").limit(SAMPLED_PAGES).collect()]
+    return hashed.where(F.col("hash").isin(least)).dropDuplicates(["hash"]).orderBy("hash").limit(SAMPLED_PAGES)
+
+
 def _train(pages: DataFrame) -> list[tuple[np.ndarray, ...]]:
     """Fit the trees; each comes as arrays of feature, threshold, left, right and value by node number."""
-    sample = pages.where("length(html) > 0").orderBy(F.xxhash64("html")).limit(SAMPLED_PAGES).select("html")
-
     def compose(batches):
         for batch in batches:
             rows, labels = [], []
-            for source in batch["html"].to_pylist():
-                words = " ".join(text for _, _, text in parse_page(source[: 1 << 16]).texts).split() or ["text"]
-                draw = random.Random(len(source))
+            for source, seed in zip(batch["html"].to_pylist(), batch["hash"].to_pylist(), strict=True):
+                words = " ".join(text for _, _, text in parse_page(source).texts).split() or ["text"]
+                draw = random.Random(str(seed))
                 for _ in range(COMPOSED_EACH):
                     composed = compose_page(words, draw)
                     marks = [True] + ["data-main" in m[4] for m in _MARKUP.finditer(composed) if m[3] and not m[2] and m[3] != "html"]
@@ -231,7 +236,7 @@ def _train(pages: DataFrame) -> list[tuple[np.ndarray, ...]]:
                     labels.extend(map(float, marks))
             yield pa.RecordBatch.from_pydict({"values": pa.array(rows, pa.list_(pa.float64())), "label": pa.array(labels, pa.float64())})
 
-    nodes = sample.mapInArrow(compose, "values array<double>, label double").select(array_to_vector("values").alias("features"), "label").persist()
+    nodes = sample_pages(pages).mapInArrow(compose, "values array<double>, label double").select(array_to_vector("values").alias("features"), "label").persist()
     if nodes.select("label").distinct().count() < 2:
         nodes.unpersist()
         return []
