@@ -7,10 +7,13 @@ then makes up much of some window.  An item is a candidate where the minimum of
 one of the hash functions is the same for item and window.  With ``FUNCTIONS``
 of them, a passage with three quarters of an item's shingles is missed less than
 once in 10,000 times.  Each candidate is verified by exact shingle containment.
+
+An item with fewer words than a shingle is looked up among the text's runs of as many words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -31,10 +34,16 @@ STRETCH = 1 << 14
 
 
 class ItemIndex:
-    """MinHash index of one block of items."""
-
-    def __init__(self, items: list[tuple[int, np.ndarray]]):
-        self.items = items
+    """MinHash index of one block of items, and by word count the hashes of those too short for a shingle."""
+
+    def __init__(self, items: list[tuple[int, int, np.ndarray]], width: int):
+        self.width = width
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for item, words, hashes in items:
+            if words < width:
+                self.short.setdefault(words, {}).setdefault(int(hashes[0]), []).append(item)
+        self.short_hashes = {words: np.array(sorted(known), U64) for words, known in self.short.items()}
+        self.items = items = [(item, hashes) for item, words, hashes in items if words >= width]
         self.slots = np.zeros(1 << 20, bool)
         self.by_size: dict[int, dict[tuple[int, int], list[int]]] = {}
         for k, (_, hashes) in enumerate(items):
@@ -65,8 +74,17 @@ class ItemIndex:
                     found.update(index.get(key, ()))
         return found
 
-    def matches(self, shingles: np.ndarray, percent: int) -> list[tuple[int, int, int]]:
-        """Items contained to at least ``percent``: (item id, its shingles, those found)."""
+    def matches(self, column: pa.Array, percent: int) -> Iterator[list[tuple[int, int, int]]]:
+        """For each text, the items contained to at least ``percent``: (item id, its shingles, those found)."""
+        runs = [shingle_lists(column, words) for words in self.short]
+        for shingles, *others in zip(shingle_lists(column, self.width), *runs, strict=True):
+            found = self._long_matches(shingles, percent)
+            for words, hashes in zip(self.short, others, strict=True):
+                for value in np.intersect1d(self.short_hashes[words], hashes).tolist():
+                    found.extend((item, 1, 1) for item in self.short[words][value])
+            yield found
+
+    def _long_matches(self, shingles: np.ndarray, percent: int) -> list[tuple[int, int, int]]:
         candidates = self.candidates(shingles)
         if not candidates:
             return []
@@ -87,14 +105,16 @@ def _indexes(items: DataFrame, item_id: str, item_text: str, width: int) -> list
 
     def hashed(batches):
         for batch in batches:
-            sets = [x.tobytes() for x in shingle_sets(batch["text"], width)]
-            yield pa.RecordBatch.from_arrays([batch["item"], pa.array(sets, pa.binary())], ["item", "hashes"])
+            words = [min(len(x), width) for x in shingle_lists(batch["text"], 1)]
+            by_width = {n: list(shingle_sets(batch["text"], n)) for n in set(words) if n}
+            sets = [by_width[n][k].tobytes() if n else b"" for k, n in enumerate(words)]
+            yield pa.RecordBatch.from_arrays([batch["item"], pa.array(words, pa.int64()), pa.array(sets, pa.binary())], ["item", "words", "hashes"])
 
     out = []
     for block in range(blocks):
         part = named.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
-        rows = part.mapInArrow(hashed, "item long, hashes binary").where("length(hashes) > 0").distinct().collect()
-        index = ItemIndex([(row.item, np.frombuffer(row.hashes, U64)) for row in rows])
+        rows = part.mapInArrow(hashed, "item long, words long, hashes binary").where("length(hashes) > 0").distinct().collect()
+        index = ItemIndex([(row.item, row.words, np.frombuffer(row.hashes, U64)) for row in rows], width)
         out.append(items.sparkSession.sparkContext.broadcast(index))
     return out
 
@@ -113,7 +133,7 @@ def find_contained_items(
 
     Returns ``id_column``, ``item_id``, ``n_item_shingles`` and ``n_found``, one row per pair; texts
     without a match have none.  An item of fewer than ``width`` words has its whole word sequence as
-    its one shingle, so it matches only a text of just these words.  Null and blank texts or items and
+    its one shingle, and matches each text in which these words follow each other.  Null and blank texts or items and
     items without an id match nothing; repeated texts match each on their own, and repeated items once.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -123,7 +143,7 @@ def find_contained_items(
     def search(index):
         def run(batches):
             for batch in batches:
-                found = [(k, *m) for k, x in enumerate(shingle_lists(batch["text"], width)) for m in index.value.matches(x, percent)]
+                found = [(k, *m) for k, matches in enumerate(index.value.matches(batch["text"], percent)) for m in matches]
                 rows, *values = zip(*found, strict=True) if found else [()] * 4
                 columns = [batch["id"].take(pa.array(rows, pa.int64())), *(pa.array(x, pa.int64()) for x in values)]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
@@ -149,7 +169,7 @@ def drop_contaminated(
     def clean(index):
         def run(batches):
             for batch in batches:
-                keep = [not index.value.matches(x, percent) for x in shingle_lists(batch[text_column], width)]
+                keep = [not matches for matches in index.value.matches(batch[text_column], percent)]
                 yield batch.filter(pa.array(keep, pa.bool_()))
 
         return run
