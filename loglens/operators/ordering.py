@@ -65,3 +65,42 @@ def top_n_per_group(
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
+
+
+_MERGED = {"sum": (F.sum, Column.__add__, 0), "bit_xor": (F.bit_xor, Column.bitwiseXOR, 0)}
+
+
+def with_running(
+    df: DataFrame, group: Sequence[str], block: str, order: Sequence[str | Column], name: str, value: Column, how: str = "sum"
+) -> DataFrame:
+    """Add ``name``: the ``sum`` or ``bit_xor`` of ``value`` over the group's rows up to and including this one.
+
+    ``block`` cuts each group into stretches of its order, so that equal orders share a block and blocks sort
+    like their rows; it must not be null.  Only the rows of one block are ever sorted together.  A group as
+    long as a third of the table is spread over as many tasks as it has blocks; what is kept in order per group
+    is one total per block.  ``df`` is read twice, so it should be a stored table.
+    Rows with a null in ``group`` are left out.
+    """
+    total, merge, none = _MERGED[how]
+    keys = [*group, block]
+    before = Window.partitionBy(*group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(*keys).agg(total(value).alias("_total"))
+    totals = totals.select(*keys, F.coalesce(total("_total").over(before), F.lit(none)).alias("_before"))
+    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return df.withColumn(name, total(value).over(within)).join(totals, keys).withColumn(name, merge(F.col(name), F.col("_before"))).drop("_before")
+
+
+def with_next(
+    df: DataFrame, group: Sequence[str], block: str, order: Sequence[str], columns: Sequence[str], name: str = "next"
+) -> DataFrame:
+    """Add ``name``: a struct of ``columns`` from the row that follows in the group, null after the last one.
+
+    ``group`` and ``block`` are as in ``with_running``.  The last row of a block is followed by the first one of the group's next block.
+    """
+    keys = [*group, block]
+    row = F.struct(*columns)
+    firsts = df.groupBy(*keys).agg(F.min(F.struct(F.struct(*order).alias("at"), row.alias("row"))).alias("_first"))
+    after = F.lead("_first.row").over(Window.partitionBy(*group).orderBy(block))
+    firsts = firsts.select(*keys, after.alias("_after"))
+    within = F.lead(row).over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(name, within).join(firsts, keys).withColumn(name, F.coalesce(name, "_after")).drop("_after")
