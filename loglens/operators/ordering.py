@@ -67,27 +67,33 @@ def top_n_per_group(
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
 
 
-_MERGED = {"sum": (F.sum, Column.__add__, 0), "bit_xor": (F.bit_xor, Column.bitwiseXOR, 0)}
+#: How the running value of one block and that of the blocks before it combine.
+_MERGED = {
+    "sum": (F.sum, lambda a, b: a + F.coalesce(b, F.lit(0))),
+    "bit_xor": (F.bit_xor, lambda a, b: a.bitwiseXOR(F.coalesce(b, F.lit(0)))),
+    "max": (F.max, F.greatest),
+}
 
 
 def with_running(
-    df: DataFrame, group: Sequence[str], block: str, order: Sequence[str | Column], name: str, value: Column, how: str = "sum"
+    df: DataFrame, group: Sequence[str], block: str, order: Sequence[str | Column], running: dict[str, tuple[str, Column]]
 ) -> DataFrame:
-    """Add ``name``: the ``sum`` or ``bit_xor`` of ``value`` over the group's rows up to and including this one.
+    """Add columns that hold the ``sum``, ``bit_xor`` or ``max`` of a value over the group's rows up to and with this one.
 
-    ``block`` cuts each group into stretches of its order, so that equal orders share a block and blocks sort
-    like their rows; it must not be null.  Only the rows of one block are ever sorted together.  A group as
-    long as a third of the table is spread over as many tasks as it has blocks; what is kept in order per group
-    is one total per block.  ``df`` is read twice, so it should be a stored table.
-    Rows with a null in ``group`` are left out.
+    ``running`` maps each new column to its kind and value.  ``block`` cuts each group into stretches of its
+    order, so that rows of equal order share a block and blocks sort like their rows; it must not be null.
+    Only the rows of one block are ever sorted together.  A group as long as a third of the table is spread over
+    as many tasks as it has blocks; what is kept in order per group is one row per block.  ``df`` is read twice,
+    so it should be a stored table.  Rows with a null in ``group`` are left out.
     """
-    total, merge, none = _MERGED[how]
     keys = [*group, block]
     before = Window.partitionBy(*group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    totals = df.groupBy(*keys).agg(total(value).alias("_total"))
-    totals = totals.select(*keys, F.coalesce(total("_total").over(before), F.lit(none)).alias("_before"))
+    totals = df.groupBy(*keys).agg(*(_MERGED[how][0](value).alias(name) for name, (how, value) in running.items()))
+    totals = totals.select(*keys, *(_MERGED[how][0](name).over(before).alias(f"{name} before") for name, (how, _) in running.items()))
     within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(name, total(value).over(within)).join(totals, keys).withColumn(name, merge(F.col(name), F.col("_before"))).drop("_before")
+    out = df.withColumns({name: _MERGED[how][0](value).over(within) for name, (how, value) in running.items()}).join(totals, keys)
+    merged = {name: _MERGED[how][1](F.col(name), F.col(f"{name} before")) for name, (how, _) in running.items()}
+    return out.withColumns(merged).drop(*(f"{name} before" for name in running))
 
 
 def with_next(

@@ -22,12 +22,13 @@ def rows(spark):
 
 def test_running_totals_equal_one_ordered_pass(spark, rows):
     df = spark.createDataFrame(rows, "g string, at long, n long").withColumn("block", F.shiftright("at", 5))
-    sums = with_running(df, ["g"], "block", ["at"], "total", F.col("n"))
-    found = with_running(sums, ["g"], "block", ["at"], "parity", F.col("n"), "bit_xor").collect()
+    running = {"total": ("sum", F.col("n")), "parity": ("bit_xor", F.col("n")), "most": ("max", F.when(F.col("n") > 50, F.col("n")))}
+    found = with_running(df, ["g"], "block", ["at"], running).collect()
     assert len(found) == len(rows)
     for row in found:
         upto = [n for g, at, n in rows if g == row.g and at <= row.at]
-        assert (row.total, row.parity) == (sum(upto), reduce(int.__xor__, upto))
+        most = max((n for n in upto if n > 50), default=None)
+        assert (row.total, row.parity, row.most) == (sum(upto), reduce(int.__xor__, upto), most)
 
 
 def test_next_row_crosses_blocks_but_not_groups(spark, rows):
