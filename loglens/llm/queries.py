@@ -11,6 +11,7 @@ from loglens.llm import warc
 from loglens.llm.byte_bpe import decode_tokens, encode_texts
 from loglens.llm.decontamination import find_contained_items
 from loglens.llm.html_text import extract_main_text
+from loglens.llm.language_id import identify_languages, train_languages
 from loglens.llm.ngram_join import link_near_duplicates
 from loglens.llm.personal_data import find_personal_data
 from loglens.llm.repeated_passages import remove_repeated_passages
@@ -110,3 +111,11 @@ def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), rank_file())
     docs = decode_tokens(docs.drop("text"), rank_file())
     return docs.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    found = identify_languages(docs.drop("lang"), train_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score"))
