@@ -86,22 +86,25 @@ def text_blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
         row = end
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a block of texts start and end; words are runs of bytes other than white space."""
+    words = IS_WORD_BYTE[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    before, after = np.ones(len(data), bool), np.ones(len(data), bool)
+    before[1:], after[:-1] = ~words[:-1], ~words[1:]
+    return np.flatnonzero(words & (before | edge[:-1])), np.flatnonzero(words & (after | edge[1:])) + 1
+
+
 def shingle_lists(column: pa.Array | pa.ChunkedArray, width: int) -> Iterator[np.ndarray]:
     """For each text, the hashes of its ``width``-word shingles in text order.
 
-    Words are runs of bytes other than white space, with A-Z lower-cased.  A
-    text with fewer words has one shingle, the whole sequence; a text without
-    words has none.
+    Letters from A to Z are lower-cased.  A text with fewer words has one
+    shingle, the whole sequence; a text without words has none.
     """
     factors = mix(np.arange(7, 7 + width, dtype=U64)) | U64(1)
     for _, data, offsets in text_blocks(column):
-        words = IS_WORD_BYTE[data]
-        edge = np.zeros(len(data) + 1, bool)
-        edge[offsets] = True
-        before, after = np.ones(len(data), bool), np.ones(len(data), bool)
-        before[1:], after[:-1] = ~words[:-1], ~words[1:]
-        starts = np.flatnonzero(words & (before | edge[:-1]))
-        ends = np.flatnonzero(words & (after | edge[1:])) + 1
+        starts, ends = word_spans(data, offsets)
         hashes = SpanHashes(data, LOWER_CODES)(starts, ends)
         first = np.searchsorted(starts, offsets)
         full = max(0, len(hashes) - width + 1)
