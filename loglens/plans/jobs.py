@@ -81,8 +81,8 @@ def run_log_reports(
     """Write the chosen traffic reports (default: all six) as sibling folders of ``output_root``.
 
     A single report runs on its own.  For several, the input is read and parsed
-    once into ``traffic_groups``, which is persisted (memory, then disk) and feeds them all.  Each report folder is replaced as a whole; its ``_SUCCESS`` marker
-    appears only when its write completed.  Returns the folders written.
+    once into ``traffic_groups``, which is persisted (memory, then disk) and feeds them all.  Each report folder is
+    replaced as a whole when its new report is complete.  Returns the folders written.
     """
     names = list(LOG_REPORTS) if reports is None else list(reports)
     unknown = [n for n in names if n not in LOG_REPORTS]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.sources.tables import current_folder, replace_folder
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files under ``path`` (a file, folder tree or glob).
@@ -35,12 +37,12 @@ def write_report(df: DataFrame, path: str, key: str, *values: str) -> None:
 
 
 def overwrite_report(df: DataFrame, path: str, key: str, *values: str) -> None:
-    """``write_report``, replacing any earlier output at ``path``.
+    """``write_report``, replacing any earlier output at ``path`` as a whole.
 
-    The committed folder carries a ``_SUCCESS`` marker only when the whole write
-    succeeded, so a failed run never leaves a folder that looks complete.
+    The report is written beside ``path`` and takes its place when it is complete, so a run that fails at any
+    point leaves the earlier report readable (``replace_folder``).
     """
-    report_lines(df, key, *values).write.mode("overwrite").text(path)
+    replace_folder(df.sparkSession, path, lambda staged: write_report(df, staged, key, *values))
 
 
 def read_report(spark: SparkSession, path: str, key: str, value: str, value_type: str = "bigint") -> DataFrame:
@@ -49,7 +51,7 @@ def read_report(spark: SparkSession, path: str, key: str, value: str, value_type
     The measure follows the last TAB, so keys may hold TABs themselves.
     """
     line = F.col("value")
-    return read_lines(spark, path).select(
+    return read_lines(spark, current_folder(spark, path)).select(
         F.regexp_extract(line, r"(?s)^(.*)\t[^\t]*$", 1).alias(key),
         F.regexp_extract(line, r"\t([^\t]*)$", 1).cast(value_type).alias(value),
     )

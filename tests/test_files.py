@@ -5,8 +5,12 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
+from pyspark.sql import functions as F
 
 from loglens.plans.jobs import LOG_REPORTS, read_log_reports, run_log_reports
+from loglens.plans.word_count_store import read_word_counts, update_word_counts
+from loglens.sources import tables
 from loglens.sources.files import overwrite_report, read_lines, read_report, write_report
 
 
@@ -44,6 +48,48 @@ def test_overwrite_replaces_stale_files(spark, tmp_dir):
     assert os.path.exists(os.path.join(out, "_SUCCESS"))
 
 
+def test_a_failed_write_leaves_the_report_before_it(spark, tmp_dir):
+    out = os.path.join(tmp_dir, "report")
+    overwrite_report(spark.createDataFrame([("x", 1)], "k string, v bigint"), out, "k", "v")
+    broken = spark.range(50).select(F.col("id").cast("string").alias("k"), F.expr("raise_error('half way')").cast("bigint").alias("v"))
+    with pytest.raises(Exception, match="half way"):
+        overwrite_report(broken, out, "k", "v")
+    assert _data_text(out) == "x\t1\n"
+
+
+def test_a_switch_that_fails_or_is_cut_off_loses_nothing(spark, tmp_dir, monkeypatch):
+    out = os.path.join(tmp_dir, "report")
+    overwrite_report(spark.createDataFrame([("x", 1)], "k string, v bigint"), out, "k", "v")
+    move = tables._move
+
+    def stop(spark, source, target):
+        if ".staged-" in source:
+            raise KeyboardInterrupt if cut_off else OSError("no rename")
+        move(spark, source, target)
+
+    monkeypatch.setattr(tables, "_move", stop)
+    for cut_off, error in ((False, OSError), (True, KeyboardInterrupt)):
+        with pytest.raises(error):
+            overwrite_report(spark.createDataFrame([("y", 2)], "k string, v bigint"), out, "k", "v")
+        assert [tuple(r) for r in read_report(spark, out, "k", "v").collect()] == [("x", 1)]
+    assert not os.path.exists(out)
+    monkeypatch.undo()
+    overwrite_report(spark.createDataFrame([("z", 3)], "k string, v bigint"), out, "k", "v")
+    assert [tuple(r) for r in read_report(spark, out, "k", "v").collect()] == [("z", 3)]
+
+
+def test_word_counts_survive_a_half_written_version(spark, tmp_dir):
+    store = os.path.join(tmp_dir, "store")
+    lines = spark.createDataFrame([("a", "x y"), ("b", "y")], "file_name string, value string")
+    assert update_word_counts(spark, lines.where("file_name = 'a'"), store) == 1
+    # What a run leaves that dies while it writes the names of the files.
+    lines.select("file_name").write.parquet(f"{store}/version-000000000002-cut/files")
+    os.remove(f"{store}/version-000000000002-cut/files/_SUCCESS")
+    assert update_word_counts(spark, lines, store) == 2
+    assert update_word_counts(spark, lines, store) == 2
+    assert {r.word: r.occurrences for r in read_word_counts(spark, store).collect()} == {"x": 1, "y": 2}
+
+
 # Invented log lines, made up for this test.
 LINES = [
     '10.0.0.1 - - [01/Mar/2024:10:00:00 +0000] "GET /a HTTP/1.1" 200 10 "-" "curl/8.0"',
