@@ -31,9 +31,8 @@ def with_position(df: DataFrame, key: str, position: str = "position") -> DataFr
     second evaluation could draw different ones.
     """
     checkpoint_root(df.sparkSession)
-    ranged = df.repartitionByRange(F.col(key)).sortWithinPartitions(key)
     local = (
-        ranged.withColumn("_part", F.spark_partition_id())
+        sort_report(df, key).withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33) + 1)
         .checkpoint()
     )

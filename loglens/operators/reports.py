@@ -10,12 +10,12 @@ on one task.  Keys are strings and measures BIGINT.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import access_log as fx
 from loglens.operators.ordering import top_n_per_group
-from loglens.operators.records import ensure
+from loglens.operators.records import ensure, with_agent_key
 
 DIRECT_TRAFFIC = '"-"'
 
@@ -90,8 +90,8 @@ def unique_ips_by_referrer(records: DataFrame) -> DataFrame:
 def agent_keys(records: DataFrame) -> DataFrame:
     """Rows and valid rows per distinct user-agent key, over all records."""
     return (
-        records.where(F.col("http_user_agent").isNotNull())
-        .groupBy(F.col("http_user_agent").alias("agent"))
+        with_agent_key(records.where(F.col("http_user_agent").isNotNull()))
+        .groupBy("agent")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum(F.col("valid").cast("bigint")).alias("valid_rows"),
@@ -458,3 +458,63 @@ def anomalous_hours(hourly: DataFrame, threshold: float = 3.0) -> DataFrame:
         F.col("expected").cast("double").alias("expected"),
         ((F.col("page_views") - F.col("expected")) / F.col("sd")).cast("double").alias("z"),
     )
+
+
+def response_times_by_page(records: DataFrame, line: str = "value") -> DataFrame:
+    """Response times per page (path without query string) of valid requests whose line ends with ``rt=<seconds>``.
+
+    Columns: ``page``, ``requests``, ``mean_seconds``, ``median_seconds``, ``p95_seconds``, ``max_seconds``.  The
+    percentiles are exact and always logged values: the least that enough requests do not exceed.  Requests are
+    first counted per page and distinct time, so a busy page is never collected whole.  Needs the raw line.
+    """
+    seconds = F.regexp_extract(line, r" rt=([0-9]+\.[0-9]+) *\z", 1)
+    timed = records.where(F.col("valid")).select(F.substring_index("request", "?", 1).alias("page"), seconds.alias("seconds"))
+    counts = timed.where("seconds != ''").groupBy("page", F.col("seconds").cast("double").alias("seconds")).agg(F.count(F.lit(1)).alias("n"))
+    page = Window.partitionBy("page")
+    counts = counts.withColumns({"upto": F.sum("n").over(page.orderBy("seconds")), "requests": F.sum("n").over(page)})
+
+    def reached(percent: int) -> Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("requests") * percent, F.col("seconds")))
+
+    return counts.groupBy("page").agg(
+        F.sum("n").alias("requests"),
+        (F.sum(F.col("seconds") * F.col("n")) / F.sum("n")).alias("mean_seconds"),
+        reached(50).alias("median_seconds"),
+        reached(95).alias("p95_seconds"),
+        F.max("seconds").alias("max_seconds"),
+    )
+
+
+def broken_links(records: DataFrame) -> DataFrame:
+    """Links that lead to a 404 answer: the page that holds the link and the path it asks for, both as logged.
+
+    Columns: ``http_referer``, ``request``, ``hits``, ``clients`` (distinct addresses) and ``last_seen``, the latest
+    logged wall-clock time, null if no row has one.  Requests without a referrer are left out.
+    """
+    missed = ensure(records.where((F.col("status") == "404") & ~F.col("http_referer").isin('"-"', '""')), "event_time")
+    return missed.groupBy("http_referer", "request").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_distinct("remote_addr").alias("clients"), F.max("event_time").alias("last_seen")
+    )
+
+
+def automated_share_by_day(records: DataFrame, scores: DataFrame, reviews: DataFrame, automated_from: float = 0.5) -> DataFrame:
+    """Daily valid views, and those from clients scored as automated.
+
+    ``scores`` has a ``score`` per ``remote_addr``; a client is automated from ``automated_from`` on, whatever a
+    review says.  ``reviews`` (``remote_addr``, ``is_automated``) are held-out verdicts: ``misjudged_views`` counts the
+    views of clients whose score contradicts theirs.  Views are counted per day and client before the scores are
+    looked up, so a client is judged once a day however much it sends.
+    """
+    views = _valid_with(records, "day").groupBy("day", "remote_addr").agg(F.count(F.lit(1)).alias("views"))
+    automated = F.coalesce(F.col("score") >= automated_from, F.lit(False))
+    judged = views.join(scores, "remote_addr", "left").join(reviews.select("remote_addr", "is_automated"), "remote_addr", "left")
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("views")).otherwise(0))
+
+    return judged.groupBy("day").agg(
+        F.sum("views").alias("page_views"),
+        total(automated).alias("automated_views"),
+        (total(automated) / F.sum("views")).alias("automated_share"),
+        total(F.col("is_automated") != automated).alias("misjudged_views"),
+    )

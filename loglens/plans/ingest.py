@@ -99,6 +99,14 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     )
 
 
+def without_clients(lines: DataFrame, clients: DataFrame | None) -> DataFrame:
+    """Raw lines whose client, the text before the first space, is not in ``clients`` (``remote_addr``)."""
+    if clients is None:
+        return lines
+    sent_by = F.substring_index("value", " ", 1)
+    return lines.join(clients.select(F.col("remote_addr").alias("_client")), sent_by == F.col("_client"), "left_anti")
+
+
 def write_parsed_log(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Batch ingest of a whole log: deduplicate lines, parse, write table and quarantine.
 
@@ -160,9 +168,13 @@ def stored_keys_for(
     return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
 
 
-def append_new_lines(spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+def append_new_lines(
+    spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str, erased_path: str | None = None
+) -> DataFrame:
     """Add the lines of ``batch`` whose key is not stored yet.
 
+    Lines of the clients listed at ``erased_path`` (``plans.erasure``) are left out.
+
     Copies within the batch collapse to their first arrival.  The stored tables
     themselves are the record of what was ingested, so replaying a batch after
     a crash at any point adds exactly the lines the crash left out.
@@ -173,6 +185,8 @@ def append_new_lines(spark: SparkSession, batch: DataFrame, table_path: str, qua
     the record-table append is uncommitted, or, for the quarantine write, for
     invalid lines, whose keys that append never adds.
     """
+    if erased_path is not None and path_exists(spark, erased_path):
+        batch = without_clients(batch, spark.read.parquet(erased_path))
     batch_records = parse_deduplicated(dedupe_access_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     fresh = batch_records
     known = stored_keys_for(spark, table_path, quarantine_path, batch_records)
@@ -215,9 +229,12 @@ def ingest_batch(
     quarantine_path: str,
     ledger_path: str,
     summary_path: str | None = None,
+    erased_path: str | None = None,
 ) -> bool:
     """Ingest one arrival batch exactly once; returns False if the ledger shows it done.
 
+    Lines of the clients listed at ``erased_path`` are left out.
+
     New valid lines are appended to the table, new invalid ones to the
     quarantine.  With ``summary_path``, the daily summary rows of the days this
     batch touched are recomputed over everything stored and replaced.  The
@@ -226,7 +243,7 @@ def ingest_batch(
     done = last_completed_batch(spark, ledger_path)
     if done is not None and batch_id <= done:
         return False
-    batch_records = append_new_lines(spark, batch, table_path, quarantine_path)
+    batch_records = append_new_lines(spark, batch, table_path, quarantine_path, erased_path)
     try:
         if summary_path is not None:
             # Days of all the batch's valid lines, stored now or by a crashed

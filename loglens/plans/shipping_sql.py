@@ -43,20 +43,20 @@ SELECT file_name, count(*) AS lines,
   count(*) FILTER (WHERE valid AND bytes_sent IS NULL) AS no_bytes_valid
 FROM records GROUP BY file_name"""
 
-_INSTANTS = _DR + """, instants AS (
+LINE_INSTANTS = _DR + """, instants AS (
   SELECT *, event_time - to_seconds(
       (CASE WHEN substr(zone, 1, 1) = '-' THEN -1 ELSE 1 END)
       * (CAST(substr(zone, 2, 2) AS INTEGER) * 3600 + CAST(substr(zone, 4, 2) AS INTEGER) * 60)) AS instant
   FROM records WHERE event_time IS NOT NULL AND regexp_full_match(zone, '[+-][0-9]{4}\\]')
 )"""
 
-LATE_LINES_PER_DAY = _INSTANTS + """, d AS (
+LATE_LINES_PER_DAY = LINE_INSTANTS + """, d AS (
   SELECT day, epoch_us(first_arrived_at) - epoch_us(instant) AS delay FROM instants)
 SELECT day, count(*) AS lines, count(*) FILTER (WHERE delay > 3600000000) AS late_lines,
        CAST(floor(max(delay) / 1000000.0) AS BIGINT) AS max_delay_seconds
 FROM d GROUP BY day"""
 
-SESSIONS_WITH_30_MINUTE_GAP = _INSTANTS + """, s AS (
+SESSIONS_WITH_30_MINUTE_GAP = LINE_INSTANTS + """, s AS (
   SELECT remote_addr, epoch_us(instant) AS t, bytes_sent FROM instants WHERE valid),
 g AS (
   SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY remote_addr ORDER BY t) <= 1800000000 THEN 0 ELSE 1 END AS is_new
@@ -67,7 +67,7 @@ SELECT remote_addr, timezone('UTC', make_timestamp(min(t))) AS session_start,
        count(*) AS requests, CAST(coalesce(sum(bytes_sent), 0) AS BIGINT) AS bytes_sent
 FROM n GROUP BY remote_addr, sid"""
 
-SESSION_ENTRY_EXIT_PAGES = _INSTANTS + """, s AS (
+SESSION_ENTRY_EXIT_PAGES = LINE_INSTANTS + """, s AS (
   SELECT remote_addr, epoch_us(instant) AS t, split_part(request, '?', 1) AS page FROM instants WHERE valid),
 g AS (
   SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY remote_addr ORDER BY t) <= 1800000000 THEN 0 ELSE 1 END AS is_new
@@ -103,3 +103,8 @@ DAILY_SUMMARY_OF_DEDUPLICATED_LINES = _DR + """
 SELECT day, count(*) AS page_views, CAST(coalesce(sum(bytes_sent), 0) AS BIGINT) AS bytes_sent,
        count(DISTINCT remote_addr) AS unique_ips
 FROM records WHERE valid AND day IS NOT NULL GROUP BY day"""
+
+LINES_LEFT_AFTER_ERASURE = _DR + """
+SELECT CASE WHEN valid THEN 'records' ELSE 'quarantine' END AS store, file_name, line_no, split_part(value, ' ', 1) AS client
+FROM records WHERE split_part(value, ' ', 1) NOT IN (
+  SELECT remote_addr FROM client_labels WHERE NOT is_automated AND remote_addr IS NOT NULL)"""

@@ -23,3 +23,8 @@ WHERE rank <= 100"""
 
 WORD_FILES_AND_OCCURRENCES = _W + """
 SELECT word, count(DISTINCT file_name) AS files, count(*) AS occurrences FROM words GROUP BY word"""
+
+WORDS_WITH_LINES_AND_WEIGHT = "WITH " + words_cte() + """, entries AS (
+  SELECT word, file_name, count(*) AS occurrences, list_sort(list(DISTINCT line_no)) AS line_nos FROM words GROUP BY word, file_name)
+SELECT *, occurrences * ln((SELECT count(DISTINCT file_name) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM entries"""

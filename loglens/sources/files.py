@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.operators.ordering import sort_report
 from loglens.sources.tables import current_folder, replace_folder
 
 
@@ -24,7 +25,7 @@ def report_lines(df: DataFrame, key: str, *values: str) -> DataFrame:
     tasks while the part files, in name order, stay in key order.
     """
     line = F.concat_ws("\t", F.col(key), *[F.col(v).cast("string") for v in values])
-    return df.orderBy(F.col(key).asc()).select(line.alias("value"))
+    return sort_report(df, key).select(line.alias("value"))
 
 
 def write_report(df: DataFrame, path: str, key: str, *values: str) -> None:

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["access_lines", "text_lines", "district_ranges", "client_labels"]
@@ -29,7 +30,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             s = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
-        out[col] = s.astype(object).where(s.notna(), None)
+        out[col] = s.astype(object).where(s.notna(), None).map(lambda v: v.tolist() if isinstance(v, np.ndarray) else v)
     return out
 
 

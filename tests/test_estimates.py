@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from loglens.operators import text as tx
+from loglens.operators.models import latest_labels
 from loglens.plans import log_reports, text_reports, traffic_models
 
 
@@ -135,3 +136,13 @@ def test_page_rank_matches_power_iteration_on_the_log_graph(spark, sf001):
     got = {r["node"]: r["rank"] for r in traffic_models.navigation_page_rank(spark, sf001).collect()}
     assert len(got) == n
     assert max(abs(got[node] - rank[i]) / rank[i] for node, i in index.items()) <= 1e-6
+
+
+def test_automated_share_covers_all_views_and_judges_well(spark, sf001):
+    rows = {r.day: r for r in traffic_models.automated_share_by_day(spark, sf001).collect()}
+    views = {r.day: r.page_views for r in log_reports.page_views_by_day(spark, sf001).collect()}
+    assert {day: r.page_views for day, r in rows.items()} == views
+    assert all(r.automated_share == r.automated_views / r.page_views for r in rows.values())
+    reviewed = latest_labels(spark.read.parquet(f"{sf001}/client_labels.parquet")).where("label_id % 2 = 1")
+    records = log_reports.access_records(spark, sf001).where("valid").join(reviewed, "remote_addr")
+    assert sum(r.misjudged_views for r in rows.values()) <= 0.15 * records.count()
