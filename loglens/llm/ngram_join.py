@@ -16,11 +16,16 @@ A list is never expanded into all its pairs.  Its members are first compared
 with its most typical member alone; only lists that still hold several
 components are compared further, among members of similar sizes.
 
+Near copies share most of their keys.  A pair of them is not made at a key if
+both have one of the few keys before it in common, for then it was made there;
+at the first key that they share it always is.
+
 Texts are read again only for pairs that exact bounds leave open.  Each set has
 a bitmap of parities, one bit for each of 512 slots of shingles; sets differ in
-at least as many shingles as their bitmaps differ in bits.  And the Jaccard
-distance is a metric, so the distances of a similar pair to the typical member
-differ by no more than the allowed distance.
+at least as many shingles as their bitmaps differ in bits.  Pairs that pass are
+compared by bitmaps that grow with the sets.  And the Jaccard distance is a
+metric, so the distances of a similar pair to the typical member differ by no
+more than the allowed distance.
 """
 
 from __future__ import annotations
@@ -43,6 +48,10 @@ COUNT_SLOTS = 1 << 20
 COUNT_PARTS = 64
 SAMPLED_SHINGLES = 4096
 PARITY_BITS = 512
+#: Slots per shingle of the bitmaps that decide whether two texts are read, at least.
+SKETCH_SLOTS = 4
+#: How many keys before a shared one are looked at for another shared one.
+KEYS_BEFORE = 4
 
 
 class _ShingleSample:
@@ -193,8 +202,56 @@ def _may_be_similar(percent: int) -> Column:
     return differing * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """``pairs`` (a, b) with the sizes of the intersection and the union of their shingle sets."""
+def _sketch(hashes: np.ndarray) -> bytes:
+    """The parity of a set's shingles in each of at least ``SKETCH_SLOTS`` slots for each."""
+    slots = max(PARITY_BITS, 1 << (SKETCH_SLOTS * len(hashes) - 1).bit_length()) if len(hashes) else PARITY_BITS
+    odd = np.bincount(hashes & U64(slots - 1), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def _sketched_difference(one: bytes, two: bytes) -> int:
+    """A number of shingles that two sets differ in at least."""
+    short, long = sorted((np.frombuffer(one, np.uint8), np.frombuffer(two, np.uint8)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short))) ^ short).sum())
+
+
+def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """``pairs`` (a, b) with ``column`` of both nodes."""
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+    return pairs
+
+
+def _texts_of(pairs: DataFrame, texts: DataFrame, describe=lambda texts: texts) -> DataFrame:
+    """A row for each node of ``pairs``, with its text or what ``describe`` makes of it."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    rows = describe(KeyFilter(nodes).select(texts.select("node", "text"), "node")).join(nodes.distinct(), "node", "left_semi")
+    value = next(c for c in rows.columns if c != "node")
+    return rows.groupBy("node").agg(F.first(value).alias(value))
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``pairs`` (a, b) with the sizes of the intersection and the union of their shingle sets.
+
+    Both are null where the sketches rule out that the pair is similar.  ``nearest`` is a distance that the pair has
+    at least.
+    """
+
+    def sketch(batches):
+        for batch in batches:
+            sets = list(shingle_sets(batch["text"], width))
+            values = pa.array([len(x).to_bytes(8, "little") + _sketch(x) for x in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["node"], values], ["node", "sketch"])
+
+    def rule_out(batches):
+        for batch in batches:
+            nearest, differing = [], []
+            for one, two in zip(batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist(), strict=True):
+                size = int.from_bytes(one[:8], "little") + int.from_bytes(two[:8], "little")
+                least = _sketched_difference(one[8:], two[8:])
+                nearest.append(2 * least / (size + least))
+                differing.append(least * (100 + percent) > size * (100 - percent))
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(nearest), pa.array(differing)], ["a", "b", "nearest", "differing"])
 
     def compare(batches):
         known: dict[int, np.ndarray] = {}
@@ -215,11 +272,14 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "common", "total"])
 
     pairs = stored(pairs, "open-pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    texts = KeyFilter(nodes).select(texts.select("node", "text"), "node").join(nodes.distinct(), "node", "left_semi")
-    texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")), "paired-texts")
-    sides = [texts.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(compare, "a long, b long, common long, total long")
+    sketches = _texts_of(pairs, texts, lambda texts: texts.mapInArrow(sketch, "node long, sketch binary"))
+    judged = _with_both(pairs, sketches, "sketch").mapInArrow(rule_out, "a long, b long, nearest double, differing boolean")
+    judged = stored(judged, "judged-pairs")
+    close = judged.where("not differing").select("a", "b")
+    read = _with_both(close, stored(_texts_of(close, texts), "paired-texts"), "text")
+    read = read.mapInArrow(compare, "a long, b long, common long, total long")
+    far = judged.where("differing").select("a", "b", F.lit(None).cast("long").alias("common"), F.lit(None).cast("long").alias("total"), "nearest")
+    return read.withColumn("nearest", 1 - F.col("common") / F.col("total")).union(far)
 
 
 def link_near_duplicates(
@@ -259,11 +319,12 @@ def link_near_duplicates(
     spokes = lists.where("node != centre").select("node", F.col("centre").alias("other_node")).distinct()
     spokes = spokes.join(bitmaps, "node").join(_other(bitmaps), "other_node").where(_may_be_similar(percent))
     spokes = spokes.select(F.col("node").alias("a"), F.col("other_node").alias("b"))
-    spokes = stored(_compared(spokes, texts, width), "compared")
+    spokes = stored(_compared(spokes, texts, width, percent), "compared")
     grouped = connected_components(spokes.where(near))
 
     # Pairs with the typical member are settled.  What is left: lists whose other members are not all in one component.
-    known = spokes.select(F.col("a").alias("node"), F.col("b").alias("centre"), (1 - F.col("common") / F.col("total")).alias("far"))
+    farthest = F.coalesce(1 - F.col("common") / F.col("total"), F.lit(1.0)).alias("farthest")
+    known = spokes.select(F.col("a").alias("node"), F.col("b").alias("centre"), "nearest", farthest)
     placed = (
         lists.where("node != centre")
         .distinct()
@@ -273,6 +334,8 @@ def link_near_duplicates(
     open_keys = placed.groupBy("key").agg((F.min("component") != F.max("component")).alias("open")).where("open").select("key")
     # The distance to the typical member is unknown where the bitmaps ruled that pair out.
     rest = placed.join(open_keys, "key").join(known, ["node", "centre"], "left").join(bitmaps, "node")
+    before = Window.partitionBy("node").orderBy("key")
+    rest = rest.withColumn("before", F.array(*(F.lag("key", k).over(before) for k in range(1, KEYS_BEFORE + 1))))
     # Sets of similar sizes are in one band of sizes or in two that follow each other.
     rest = rest.drop("centre").withColumn("band", F.floor(F.log("size") / math.log(100.1 / percent)))
     rest = stored(rest, "open-lists")
@@ -281,11 +344,12 @@ def link_near_duplicates(
     pairs = rest.join(larger.withColumnRenamed("other_key", "key"), ["key", "band"]).where(
         (F.struct("size", "node") < F.struct("other_size", "other_node"))
         & (F.col("component") != F.col("other_component"))
-        & F.coalesce(F.abs(F.col("far") - F.col("other_far")) <= reach, F.lit(True))
+        & F.coalesce((F.col("nearest") - F.col("other_farthest") <= reach) & (F.col("other_nearest") - F.col("farthest") <= reach), F.lit(True))
+        & ~F.coalesce(F.arrays_overlap("before", "other_before"), F.lit(False))
         & _may_be_similar(percent)
     )
     pairs = pairs.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
-    links = spokes.union(_compared(pairs, texts, width)).where(near)
+    links = spokes.union(_compared(pairs, texts, width, percent)).where(near)
     nodes = connected_components(links)
 
     members = described.select("id", "node", "n_shingles").join(nodes, "node", "left")
