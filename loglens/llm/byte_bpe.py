@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded pieces that a worker remembers, and the length up to which it does.
-REMEMBERED_PIECES, REMEMBERED_CHARS = 1 << 19, 64
+#: Memory for encoded pieces that a worker remembers, what each takes besides its own bytes, and their greatest length.
+REMEMBERED_BYTES, PIECE_OVERHEAD, REMEMBERED_CHARS = 80 << 20, 200, 64
 _NO_PAIR = 1 << 62
 
 
@@ -91,20 +91,27 @@ class ByteBpe:
         self._ranks = ranks
         self._pieces = regex.compile(pattern)
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._known: dict[str, bytes] = {}
+        # Pieces seen lately, and those seen before them.  When the first fill half the memory, the others are forgotten.
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._recent_bytes = 0
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        known, out = self._known, []
+        recent, out = self._recent, []
         for piece in self._pieces.findall(text):
-            ids = known.get(piece)
+            ids = recent.get(piece)
             if ids is None:
-                merged = merge_piece(piece.encode(), self._ranks)
-                ids = struct.pack(f"<{len(merged)}I", *merged)
+                ids = self._older.get(piece)
+                if ids is None:
+                    merged = merge_piece(piece.encode(), self._ranks)
+                    ids = struct.pack(f"<{len(merged)}I", *merged)
                 if len(piece) <= REMEMBERED_CHARS:
-                    if len(known) >= REMEMBERED_PIECES:
-                        known.clear()
-                    known[piece] = ids
+                    self._recent_bytes += len(piece) + len(ids) + PIECE_OVERHEAD
+                    if self._recent_bytes > REMEMBERED_BYTES // 2:
+                        self._older, self._recent, self._recent_bytes = recent, {}, 0
+                        recent = self._recent
+                    recent[piece] = ids
             out.append(ids)
         return b"".join(out)
 

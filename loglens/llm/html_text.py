@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -59,6 +60,13 @@ def parse_page(source: str) -> Page:
     """Read markup as browsers do where it matters here: unclosed, misplaced and cut-off tags never fail."""
     page, stack, block, at = Page(), [0], 0, 0
     tags, parents, names, texts = page.tags, page.parents, page.names, page.texts
+    #: How many open elements each tag has, so that end tags without one cost no search.
+    opened = Counter()
+
+    def close(depth: int) -> None:
+        opened.subtract(tags[k] for k in stack[depth:])
+        del stack[depth:]
+
     for match in _MARKUP.finditer(source):
         if match.start() > at:
             texts.append((stack[-1], block, source[at : match.start()]))
@@ -72,9 +80,9 @@ def parse_page(source: str) -> Page:
         elif tag == "br":
             texts.append((stack[-1], block, " "))
         if match[2]:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if tags[stack[depth]] == tag:
-                    del stack[depth:]
+                    close(depth)
                     break
                 if tag in INLINE and tags[stack[depth]] not in INLINE:
                     break
@@ -84,7 +92,7 @@ def parse_page(source: str) -> Page:
             for depth in range(len(stack) - 1, 0, -1):
                 open_tag = tags[stack[depth]]
                 if open_tag == "p" and tag in ENDS_PARAGRAPH or open_tag == tag and tag in ENDS_OWN_KIND:
-                    del stack[depth:]
+                    close(depth)
                     break
                 if open_tag not in INLINE:
                     break
@@ -96,6 +104,7 @@ def parse_page(source: str) -> Page:
         names.append(named)
         if tag not in VOID:
             stack.append(len(tags) - 1)
+            opened[tag] += 1
     if at < len(source):
         texts.append((stack[-1], block, source[at:]))
     return page

@@ -373,12 +373,15 @@ def keep_one_per_group(
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash"))
     groups = links.groupBy("component_id").agg(F.count("*").alias("members"), first.alias("first")).where("members > 1")
     grouped = links.join(groups, "component_id").select("text_hash", "first")
-    hashed = docs.withColumn("_text_hash", F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))))
+    # Names that the documents do not have.
+    mark = "_" * (1 + max(map(len, docs.columns)))
+    own, group, first_id, first_hash = (mark + x for x in ("own", "group", "id", "hash"))
+    hashed = docs.withColumn(own, F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))))
     several = KeyFilter(grouped.select("text_hash"))
-    firsts = grouped.select("text_hash", F.col("first.id").alias("_first"), F.col("first.text_hash").alias("_first_hash")).distinct()
-    unsure = several.select(hashed, "_text_hash").join(firsts, F.col("_text_hash") == F.col("text_hash"), "left")
-    alone = unsure.where(F.col("text_hash").isNull())
-    chosen = unsure.where((F.col("_text_hash") == F.col("_first_hash")) & F.col(id_column).eqNullSafe(F.col("_first")))
-    chosen = chosen.dropDuplicates([id_column, "_text_hash"])
-    parts = several.select(hashed, "_text_hash", keyed=False), alone, chosen
+    firsts = grouped.select(F.col("text_hash").alias(group), F.col("first.id").alias(first_id), F.col("first.text_hash").alias(first_hash)).distinct()
+    unsure = several.select(hashed, own).join(firsts, F.col(own) == F.col(group), "left")
+    alone = unsure.where(F.col(group).isNull())
+    chosen = unsure.where((F.col(own) == F.col(first_hash)) & F.col(id_column).eqNullSafe(F.col(first_id)))
+    chosen = chosen.dropDuplicates([id_column, own])
+    parts = several.select(hashed, own, keyed=False), alone, chosen
     return parts[0].select(docs.columns).union(parts[1].select(docs.columns)).union(parts[2].select(docs.columns))

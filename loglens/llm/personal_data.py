@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 ACCEPTED = 0.5
 #: Code points before a span in which context words count, and what one adds to the score.
 CONTEXT_CHARS, CONTEXT_SCORE = 40, 0.3
+#: Matches that are placed together.
+BLOCK = 128
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 MATCHES = "array<struct<start:int,end:int,match:string>>"
 
@@ -85,7 +87,7 @@ KINDS = (
         "address|host|server|login",
         ".",
     ),
-    Kind("card", r"[0-9](?:[ -]?[0-9])++", passes_luhn, 0.7, "card|visa|credit|payment"),
+    Kind("card", r"[0-9](?:[ -]?[0-9]){12,}+", passes_luhn, 0.7, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: F.length(_digits(match)).between(9, 15), 0.6, "phone|tel|call|mobile", "+"),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", passes_mod_97, 0.7, "iban|account|bank"),
     Kind(
@@ -99,8 +101,10 @@ KINDS = (
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches with their positions in code points."""
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(MATCHES).alias("out"))
+    """Leftmost non-overlapping matches with their positions in code points.
+
+    Adding to an array copies it, so matches are placed in blocks, which are joined once.
+    """
 
     def add(done: Column, x: Column) -> Column:
         start = done["at"] + F.length(x["between"])
@@ -108,10 +112,22 @@ def _matches(text: Column, pattern: str) -> Column:
         match = F.struct(start.alias("start"), end.alias("end"), x["found"].alias("match"))
         return F.struct(end.alias("at"), F.concat(done["out"], F.array(match)).alias("out"))
 
+    def place_from(start: Column, pairs: Column) -> Column:
+        empty = F.struct(start.alias("at"), F.array().cast(MATCHES).alias("out"))
+        return F.aggregate(pairs, empty, add, lambda x: x["out"])
+
+    def place_blocks(pairs: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / BLOCK).cast("int")), lambda k: F.slice(pairs, k * BLOCK + 1, BLOCK))
+        size = lambda block: F.aggregate(block, F.lit(0), lambda n, x: n + F.length(x["between"]) + F.length(x["found"]))
+        ends = lambda done, block: F.concat(done, F.array(F.element_at(done, -1) + size(block)))
+        starts = lambda blocks: F.slice(F.aggregate(blocks, F.array(F.lit(0)), ends), 1, F.size(blocks))
+        return let(blocks, lambda blocks: F.flatten(F.zip_with(starts(blocks), blocks, place_from)))
+
     def place(found: Column) -> Column:
         between = F.slice(F.split(text, pattern, -1), 1, F.size(found))
         pairs = F.arrays_zip(found.alias("found"), between.alias("between"))
-        return F.when(F.size(found) > 0, F.aggregate(pairs, empty, add, lambda x: x["out"])).otherwise(F.array().cast(MATCHES))
+        placed = F.when(F.size(found) <= BLOCK, place_from(F.lit(0), pairs)).otherwise(let(pairs, place_blocks))
+        return F.when(F.size(found) > 0, placed).otherwise(F.array().cast(MATCHES))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
 
