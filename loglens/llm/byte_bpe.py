@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from loglens.llm.storage import released
+
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Memory for encoded pieces that a worker remembers, what each takes besides its own bytes, and their greatest length.
@@ -137,7 +139,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text_column: str = "text", pat
 
     def encode(batches):
         tokenizer = _tokenizer(pattern, vocabulary.value)
-        for batch in batches:
+        for batch in released(batches):
             ids = [tokenizer.encode(text.as_py() or "") for text in batch[text_column]]
             columns = [*batch.columns, pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
@@ -153,7 +155,7 @@ def decode_tokens(encoded: DataFrame, rank_file: str, ids_column: str = "token_i
 
     def decode(batches):
         tokenizer = _tokenizer(pattern, vocabulary.value)
-        for batch in batches:
+        for batch in released(batches):
             ids = (x.as_py() or b"" for x in batch[ids_column])
             decoded = [tokenizer.decode(struct.unpack(f"<{len(x) // 4}I", x)) for x in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], schema.names)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.llm.rolling import U64, distinct, mix, shingle_lists, shingle_sets
+from loglens.llm.storage import released
 
 FUNCTIONS = 32
 FACTORS = mix(np.arange(1, FUNCTIONS + 1, dtype=U64)) | U64(1)
@@ -104,7 +105,7 @@ def _indexes(items: DataFrame, item_id: str, item_text: str, width: int) -> list
     blocks = -(-named.count() // ITEMS_PER_BLOCK)
 
     def hashed(batches):
-        for batch in batches:
+        for batch in released(batches):
             words = [min(len(x), width) for x in shingle_lists(batch["text"], 1)]
             by_width = {n: list(shingle_sets(batch["text"], n)) for n in set(words) if n}
             sets = [by_width[n][k].tobytes() if n else b"" for k, n in enumerate(words)]
@@ -142,7 +143,7 @@ def find_contained_items(
 
     def search(index):
         def run(batches):
-            for batch in batches:
+            for batch in released(batches):
                 found = [(k, *m) for k, matches in enumerate(index.value.matches(batch["text"], percent)) for m in matches]
                 rows, *values = zip(*found, strict=True) if found else [()] * 4
                 columns = [batch["id"].take(pa.array(rows, pa.int64())), *(pa.array(x, pa.int64()) for x in values)]
@@ -168,7 +169,7 @@ def drop_contaminated(
 
     def clean(index):
         def run(batches):
-            for batch in batches:
+            for batch in released(batches):
                 keep = [not matches for matches in index.value.matches(batch[text_column], percent)]
                 yield batch.filter(pa.array(keep, pa.bool_()))
 

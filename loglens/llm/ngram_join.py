@@ -41,7 +41,7 @@ from pyspark.sql import types as T
 
 from loglens.llm.components import connected_components
 from loglens.llm.rolling import U64, distinct, mix, shingle_sets
-from loglens.llm.storage import KeyFilter, stored
+from loglens.llm.storage import KeyFilter, released, stored
 
 #: Shingle counts are kept in this many slots, whatever the size of the corpus.
 COUNT_SLOTS = 1 << 20
@@ -74,7 +74,7 @@ def _shingle_counts(texts: DataFrame, width: int) -> tuple[np.ndarray, float]:
 
     def count(batches):
         counts, sample = np.zeros(COUNT_SLOTS, np.int64), _ShingleSample()
-        for batch in batches:
+        for batch in released(batches):
             found = [np.zeros(0, U64), *shingle_sets(batch["text"], width)]
             for k in range(0, len(found), 1000):
                 hashes = np.concatenate(found[k : k + 1000])
@@ -93,7 +93,7 @@ def _shingle_counts(texts: DataFrame, width: int) -> tuple[np.ndarray, float]:
 
     def merge(batches):
         totals, sample = {}, _ShingleSample()
-        for batch in batches:
+        for batch in released(batches):
             for part, counts, hashes in zip(*(batch[c].to_pylist() for c in ("part", "counts", "hashes")), strict=True):
                 counts = np.frombuffer(counts, np.int64)
                 if part < 0:
@@ -157,7 +157,7 @@ def _keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
         return typical, np.concatenate(out)
 
     def describe(batches):
-        for batch in batches:
+        for batch in released(batches):
             nodes, seen = batch["node"].to_pylist(), {}
             sizes, typical, found, parities = [], [], [], []
             for node, hashes in zip(nodes, shingle_sets(batch["text"], width), strict=True):
@@ -222,12 +222,18 @@ def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _texts_of(pairs: DataFrame, texts: DataFrame, describe=lambda texts: texts) -> DataFrame:
-    """A row for each node of ``pairs``, with its text or what ``describe`` makes of it."""
+def _texts_of(pairs: DataFrame, texts: DataFrame, name: str = "text", kind: str = "string", describe=lambda texts: texts) -> DataFrame:
+    """A row for each node of ``pairs``, with its text or what ``describe`` makes of it, as column ``name``."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    rows = describe(KeyFilter(nodes).select(texts.select("node", "text"), "node")).join(nodes.distinct(), "node", "left_semi")
-    value = next(c for c in rows.columns if c != "node")
-    return rows.groupBy("node").agg(F.first(value).alias(value))
+    several = KeyFilter(nodes)
+
+    def pick(batches):
+        for batch in released(batches):
+            batch = several.pick(batch, "node")
+            yield pa.RecordBatch.from_arrays([batch["node"], describe(batch["text"])], ["node", name])
+
+    rows = texts.select("node", "text").mapInArrow(pick, f"node long, {name} {kind}").join(nodes.distinct(), "node", "left_semi")
+    return rows.groupBy("node").agg(F.first(name).alias(name))
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -237,14 +243,11 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     at least.
     """
 
-    def sketch(batches):
-        for batch in batches:
-            sets = list(shingle_sets(batch["text"], width))
-            values = pa.array([len(x).to_bytes(8, "little") + _sketch(x) for x in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["node"], values], ["node", "sketch"])
+    def sketch(column):
+        return pa.array([len(x).to_bytes(8, "little") + _sketch(x) for x in shingle_sets(column, width)], pa.binary())
 
     def rule_out(batches):
-        for batch in batches:
+        for batch in released(batches):
             nearest, differing = [], []
             for one, two in zip(batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist(), strict=True):
                 size = int.from_bytes(one[:8], "little") + int.from_bytes(two[:8], "little")
@@ -255,7 +258,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
 
     def compare(batches):
         known: dict[int, np.ndarray] = {}
-        for batch in batches:
+        for batch in released(batches):
             known.clear()
             for side in "ab":
                 nodes = batch[side].to_pylist()
@@ -272,7 +275,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "common", "total"])
 
     pairs = stored(pairs, "open-pairs")
-    sketches = _texts_of(pairs, texts, lambda texts: texts.mapInArrow(sketch, "node long, sketch binary"))
+    sketches = _texts_of(pairs, texts, "sketch", "binary", sketch)
     judged = _with_both(pairs, sketches, "sketch").mapInArrow(rule_out, "a long, b long, nearest double, differing boolean")
     judged = stored(judged, "judged-pairs")
     close = judged.where("not differing").select("a", "b")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +25,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def released(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, with the memory that Arrow no longer needs given back to the system after each.
+
+    Arrow keeps freed memory for later batches, several times a batch's size.  Python workers outlive their tasks, and
+    all workers of an executor share its memory.
+    """
+    pool = pa.default_memory_pool()
+    for batch in batches:
+        yield batch
+        del batch
+        pool.release_unused()
+
+
 class KeyFilter:
     """Tells most rows without a key in ``keys`` (one column of 64-bit hashes) from the others.
 
@@ -46,14 +61,12 @@ class KeyFilter:
             bitmap[(row.bucket - 1) * len(part) : row.bucket * len(part)] = part
         self._bitmap = keys.sparkSession.sparkContext.broadcast(bitmap)
 
-    def select(self, df: DataFrame, column: str, keyed: bool = True) -> DataFrame:
-        """The rows of ``df`` that may have a key (``keyed``), or the rest, which surely have none."""
-        bitmap, mask = self._bitmap, self._mask
-
-        def pick(batches):
-            for batch in batches:
-                slots = batch[column].to_numpy(zero_copy_only=False) & mask
-                found = bitmap.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == keyed
-                yield batch.filter(pa.array(found))
+    def pick(self, batch: pa.RecordBatch, column: str, keyed: bool = True) -> pa.RecordBatch:
+        """The rows of ``batch`` that may have a key (``keyed``), or the rest, which surely have none."""
+        slots = batch[column].to_numpy(zero_copy_only=False) & self._mask
+        found = self._bitmap.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == keyed
+        return batch.filter(pa.array(found))
 
-        return df.mapInArrow(pick, df.schema)
+    def select(self, df: DataFrame, column: str, keyed: bool = True) -> DataFrame:
+        """``pick`` for all rows of ``df``."""
+        return df.mapInArrow(lambda batches: (self.pick(batch, column, keyed) for batch in released(batches)), df.schema)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loglens.llm.storage import released
+
 SIZES = (3, 4, 5)
 SLOTS = 1 << 20
 #: Slots with the strongest evidence that the regression weighs.
@@ -82,7 +84,7 @@ def train_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column:
     def count(batches):
         slots, counts = NgramSlots(), np.zeros((2, SLOTS), np.int32)
         texts = [0, 0]
-        for batch in batches:
+        for batch in released(batches):
             for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"], strict=True):
                 counts[int(toxic > 0), slots(text.as_py())] += 1
                 texts[int(toxic > 0)] += 1
@@ -106,7 +108,7 @@ def train_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column:
 
     def select(batches):
         slots = NgramSlots()
-        for batch in batches:
+        for batch in released(batches):
             found = (numbers.value[slots(text.as_py())] for text in batch["text"])
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array([x[x >= 0].tobytes() for x in found], pa.binary())], ["toxic", "features"])
 
@@ -132,7 +134,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], text_column
 
     def score(batches):
         slots, (weights, bias) = NgramSlots(), shared.value
-        for batch in batches:
+        for batch in released(batches):
             logits = np.array([weights[slots(text.as_py())].sum(dtype=float) + bias for text in batch[text_column]])
             scores = 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], schema.names)
