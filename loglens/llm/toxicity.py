@@ -48,21 +48,23 @@ class NgramSlots:
         return slots[self._last[slots] == order]
 
 
-def _fit(features: np.ndarray, texts: np.ndarray, values: np.ndarray, toxic: np.ndarray, width: int) -> tuple[np.ndarray, float]:
-    """Weights and bias of a ridge logistic regression on sparse rows, by accelerated gradient descent."""
-    n, ridge = len(toxic), 1e-4
+def _fit(features: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias of a ridge logistic regression (a text per row), by accelerated gradient descent."""
+    (n, width), ridge = features.shape, 1e-4
     rate = toxic.mean()
     weights, bias = np.zeros(width), float(np.log(rate / (1 - rate)))
+    times = lambda x: (features @ x.astype(np.float32)).astype(float)
+    back = lambda x: (x.astype(np.float32) @ features).astype(float) / n
     # The steepest curvature bounds the step; power iteration finds it.
     steepest, curvature = np.ones(width), 1.0
     for _ in range(30):
         curvature = max(np.linalg.norm(steepest), 1e-9)
-        steepest = np.bincount(features, values * np.bincount(texts, values * (steepest / curvature)[features], n)[texts], width) / n
+        steepest = back(times(steepest / curvature))
     step = 4 / (1.1 * curvature + 1)
     ahead, ahead_bias = weights, bias
     for k in range(600):
-        error = 1 / (1 + np.exp(-np.bincount(texts, values * ahead[features], n) - ahead_bias)) - toxic
-        slope = np.bincount(features, values * error[texts], width) / n + ridge * ahead
+        error = 1 / (1 + np.exp(-times(ahead) - ahead_bias)) - toxic
+        slope = back(error) + ridge * ahead
         new, new_bias = ahead - step * slope, ahead_bias - step * error.mean()
         ahead, ahead_bias = new + k / (k + 3) * (new - weights), new_bias + k / (k + 3) * (new_bias - bias)
         weights, bias = new, new_bias
@@ -114,10 +116,12 @@ def train_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column:
 
     sample = rows.mapInArrow(select, "toxic int, features binary").collect()
     rows.unpersist()
-    features = [np.frombuffer(x.features, np.int32) for x in sample]
-    of = np.repeat(np.arange(len(sample)), [len(x) for x in features])
-    features = np.concatenate(features)
-    fitted, bias = _fit(features, of, ratios[chosen][features], np.array([x.toxic > 0 for x in sample], float), len(chosen))
+    # At most TRAINING_ROWS by FEATURES numbers, about 50 MB.
+    features = np.zeros((len(sample), len(chosen)), np.float32)
+    for text, row in zip(features, sample, strict=True):
+        own = np.frombuffer(row.features, np.int32)
+        text[own] = ratios[chosen[own]]
+    fitted, bias = _fit(features, np.array([x.toxic > 0 for x in sample], float))
     weights[chosen] = fitted * ratios[chosen]
     return weights, bias
 
