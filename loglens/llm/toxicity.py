@@ -20,7 +20,7 @@ SIZES = (3, 4, 5)
 SLOTS = 1 << 20
 #: Slots with the strongest evidence that the regression weighs.
 FEATURES = 2_000
-#: The classifier is fitted on at most this many labelled texts, chosen by a hash of their id.
+#: The classifier is fitted on at most this many labelled texts, chosen by a hash of their id; they are counted in 16 bits.
 TRAINING_ROWS = 6_000
 TOXIC_FROM = 0.3
 _SPACES = {k: " " for k in (9, 10, 11, 12, 13)}
@@ -48,23 +48,21 @@ class NgramSlots:
         return slots[self._last[slots] == order]
 
 
-def _fit(features: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias of a ridge logistic regression (a text per row), by accelerated gradient descent."""
-    (n, width), ridge = features.shape, 1e-4
+def _fit(features: np.ndarray, texts: np.ndarray, values: np.ndarray, toxic: np.ndarray, width: int) -> tuple[np.ndarray, float]:
+    """Weights and bias of a ridge logistic regression on sparse rows, by accelerated gradient descent."""
+    n, ridge = len(toxic), 1e-4
     rate = toxic.mean()
     weights, bias = np.zeros(width), float(np.log(rate / (1 - rate)))
-    times = lambda x: (features @ x.astype(np.float32)).astype(float)
-    back = lambda x: (x.astype(np.float32) @ features).astype(float) / n
     # The steepest curvature bounds the step; power iteration finds it.
     steepest, curvature = np.ones(width), 1.0
     for _ in range(30):
         curvature = max(np.linalg.norm(steepest), 1e-9)
-        steepest = back(times(steepest / curvature))
+        steepest = np.bincount(features, values * np.bincount(texts, values * (steepest / curvature)[features], n)[texts], width) / n
     step = 4 / (1.1 * curvature + 1)
     ahead, ahead_bias = weights, bias
     for k in range(600):
-        error = 1 / (1 + np.exp(-times(ahead) - ahead_bias)) - toxic
-        slope = back(error) + ridge * ahead
+        error = 1 / (1 + np.exp(-np.bincount(texts, values * ahead[features], n) - ahead_bias)) - toxic
+        slope = np.bincount(features, values * error[texts], width) / n + ridge * ahead
         new, new_bias = ahead - step * slope, ahead_bias - step * error.mean()
         ahead, ahead_bias = new + k / (k + 3) * (new - weights), new_bias + k / (k + 3) * (new_bias - bias)
         weights, bias = new, new_bias
@@ -84,18 +82,29 @@ def train_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column:
     rows = rows.where(F.col("turn") <= F.lit(last if last is not None else 0)).select("toxic", "text").persist()
 
     def count(batches):
-        slots, counts = NgramSlots(), np.zeros((2, SLOTS), np.int32)
+        slots, counts = NgramSlots(), np.zeros((2, SLOTS), np.uint16)
         texts = [0, 0]
         for batch in released(batches):
             for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"], strict=True):
                 counts[int(toxic > 0), slots(text.as_py())] += 1
                 texts[int(toxic > 0)] += 1
+        yield from table(texts, counts)
+
+    def add_up(batches):
+        """The counts of all tasks as one row, so the driver gets a few megabytes."""
+        counts, texts = np.zeros((2, SLOTS), np.uint16), np.zeros(2, np.int64)
+        for batch in released(batches):
+            for part, values in zip(batch["texts"].to_pylist(), batch["counts"], strict=True):
+                counts += np.frombuffer(values.as_buffer(), np.uint16).reshape(2, SLOTS)
+                texts += part
+        yield from table(texts.tolist(), counts)
+
+    def table(texts, counts):
         yield pa.RecordBatch.from_pydict({"texts": pa.array([texts], pa.list_(pa.int64())), "counts": pa.array([counts.tobytes()], pa.binary())})
 
-    counts, texts = np.ones((2, SLOTS)), np.zeros(2)
-    for row in rows.coalesce(8).mapInArrow(count, "texts array<long>, counts binary").collect():
-        counts += np.frombuffer(row.counts, np.int32).reshape(2, SLOTS)
-        texts += row.texts
+    schema = "texts array<long>, counts binary"
+    (total,) = rows.coalesce(8).mapInArrow(count, schema).repartition(1).mapInArrow(add_up, schema).collect()
+    counts, texts = np.frombuffer(total.counts, np.uint16).reshape(2, SLOTS) + 1.0, np.array(total.texts, float)
     weights, prior = np.zeros(SLOTS, np.float32), (texts[1] + 1) / (texts.sum() + 2)
     if not texts.all():
         rows.unpersist()
@@ -116,12 +125,10 @@ def train_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column:
 
     sample = rows.mapInArrow(select, "toxic int, features binary").collect()
     rows.unpersist()
-    # At most TRAINING_ROWS by FEATURES numbers, about 50 MB.
-    features = np.zeros((len(sample), len(chosen)), np.float32)
-    for text, row in zip(features, sample, strict=True):
-        own = np.frombuffer(row.features, np.int32)
-        text[own] = ratios[chosen[own]]
-    fitted, bias = _fit(features, np.array([x.toxic > 0 for x in sample], float))
+    features = [np.frombuffer(x.features, np.int32) for x in sample]
+    of = np.repeat(np.arange(len(sample)), [len(x) for x in features])
+    features = np.concatenate(features)
+    fitted, bias = _fit(features, of, ratios[chosen][features], np.array([x.toxic > 0 for x in sample], float), len(chosen))
     weights[chosen] = fitted * ratios[chosen]
     return weights, bias
 
