@@ -3,7 +3,7 @@
 A text is the set of its lower-cased character n-grams, white space as one space, hashed
 into ``SLOTS`` slots.  Each slot has the log ratio of how often toxic and clean training
 texts hold it; these ratios scale the features of a logistic regression, which so starts
-from what naive Bayes knows and keeps few weights that matter.
+from what naive Bayes knows.  Slots that toxic and clean texts hold about equally often have no weight.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from loglens.llm.storage import released
 
 SIZES = (3, 4, 5)
 SLOTS = 1 << 20
-#: Slots with the strongest evidence that the regression weighs.
-FEATURES = 2_000
+#: The regression weighs every slot whose chi-squared statistic between toxic and clean texts is at least this; chance
+#: alone gives one slot in a million such a value.
+EVIDENCE_FROM = 24.0
 #: The classifier is fitted on at most this many labelled texts, chosen by a hash of their id; they are counted in 16 bits.
 TRAINING_ROWS = 6_000
 TOXIC_FROM = 0.3
@@ -104,15 +105,16 @@ def train_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column:
 
     schema = "texts array<long>, counts binary"
     (total,) = rows.coalesce(8).mapInArrow(count, schema).repartition(1).mapInArrow(add_up, schema).collect()
-    counts, texts = np.frombuffer(total.counts, np.uint16).reshape(2, SLOTS) + 1.0, np.array(total.texts, float)
+    held, texts = np.frombuffer(total.counts, np.uint16).reshape(2, SLOTS).astype(float), np.array(total.texts, float)
     weights, prior = np.zeros(SLOTS, np.float32), (texts[1] + 1) / (texts.sum() + 2)
     if not texts.all():
         rows.unpersist()
         return weights, float(np.log(prior / (1 - prior)))
-    clean, toxic = counts / (texts[:, None] + 2)
+    clean, toxic = (held + 1) / (texts[:, None] + 2)
     ratios = np.log(toxic / clean)
-    evidence = (toxic - clean) ** 2 / (toxic + clean)
-    chosen = np.sort(np.argsort(-evidence, kind="stable")[:FEATURES])
+    holders, share = held.sum(axis=0), texts[1] / texts.sum()
+    spread = holders * (1 - holders / texts.sum()) * share * (1 - share)
+    chosen = np.flatnonzero((spread > 0) & ((held[1] - holders * share) ** 2 >= EVIDENCE_FROM * spread))
     number = np.full(SLOTS, -1, np.int32)
     number[chosen] = np.arange(len(chosen))
     numbers = labelled.sparkSession.sparkContext.broadcast(number)
