@@ -43,7 +43,7 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 #: Elements that end an open paragraph, and those that end an open element of their own kind.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 ENDS_OWN_KIND = frozenset("li dt dd tr td th option p".split())
-TAGS = "article main section div p h1 h2 h3 ul ol li table td blockquote pre figure nav header footer aside form head a".split()
+TAGS = "article main section div p h1 h2 h3 ul ol li table tbody tr td th caption blockquote pre figure figcaption nav header footer aside form head a".split()
 
 
 @dataclass
@@ -199,6 +199,13 @@ def compose_page(words: list[str], draw: random.Random) -> str:
         }.get(kind, lambda: draw.choice([say(2, 30), f"<p>{say(2, 40)}</p>", f"<h3>{say(1, 4)}</h3>{links()}", f"<p>{say(2, 20)}</p>{links()}"]))
         return f"<{tag}{named}>{inside()}</{tag}>"
 
+    def table() -> str:
+        main, columns = " data-main", draw.randint(2, 5)
+        row = lambda cell: f"<tr{main}>" + "".join(f"<{cell}{main}>{say(1, 6)}</{cell}>" for _ in range(columns)) + "</tr>"
+        head = draw.choice(["", f"<caption{main}>{say(2, 12)}</caption>"]) + draw.choice(["", row("th")])
+        rows = "".join(row("td") for _ in range(draw.randint(1, 8)))
+        return f"<table{main}>{head}{rows}</table>" if draw.random() < 0.5 else f"<table{main}>{head}<tbody{main}>{rows}</tbody></table>"
+
     def paragraph() -> str:
         kind, main = draw.random(), " data-main"
         if kind < 0.08:
@@ -207,11 +214,17 @@ def compose_page(words: list[str], draw: random.Random) -> str:
             return f"<ul{main}>" + "".join(f"<li{main}>{say(2, 25)}</li>" for _ in range(draw.randint(2, 6))) + "</ul>"
         if kind < 0.18:
             return f"<blockquote{main}><p{main}>{say(3, 60)}</p></blockquote>"
+        if kind < 0.23:
+            return table()
+        if kind < 0.27:
+            return f"<figure{main}><img src='#'{main}><figcaption{main}>{say(2, 25)}</figcaption></figure>"
+        if kind < 0.29:
+            return f"<pre{main}>{say(3, 60)}</pre>"
         inner = say(1, 120)
-        return f"<p{main}><b{main}>{inner}</b>" if kind < 0.3 else f"<p{main}>{inner}</p>"
+        return f"<p{main}><b{main}>{inner}</b>" if kind < 0.4 else f"<p{main}>{inner}</p>"
 
     tag = draw.choice(["article", "article", "main", "div", "div", "section"])
-    named = f' class="{draw.choice(CONTAINERS)}"' if tag in ("div", "section") or draw.random() < 0.3 else ""
+    named = f' class="{draw.choice(CONTAINERS)}"' if draw.random() < (0.6 if tag in ("div", "section") else 0.3) else ""
     inside = [f"<h1 data-main>{say(1, 12)}</h1>"] * (draw.random() < 0.8) + [paragraph() for _ in range(min(40, int(draw.expovariate(0.2)) + 1))]
     for kind in draw.sample(["share", "advert", "aside", "comments", "form", "notice"], draw.choice([0, 0, 0, 1, 2])):
         inside.insert(draw.randint(1, len(inside)), around(kind))
@@ -219,7 +232,8 @@ def compose_page(words: list[str], draw: random.Random) -> str:
     after = [around(k) for k in ("aside", "comments", "advert", "form", "footer") if draw.random() < 0.5]
     main = f"<{tag}{named} data-main>{''.join(inside)}</{tag}>"
     if draw.random() < 0.3:
-        main = f'<div class="{draw.choice(["wrapper", "container", "layout", "row"])}" data-main>{main}{after.pop(0) if after else ""}</div>'
+        outer = draw.choice(["", ' class="wrapper"', ' class="container"', ' class="layout"', ' class="row"'])
+        main = f'<div{outer} data-main>{main}{after.pop(0) if after else ""}</div>'
     return f"<html><head><title>{say(1, 12)}</title></head><body data-main>{''.join(before)}{main}{''.join(after)}</body></html>"
 
 

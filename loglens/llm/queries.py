@@ -17,7 +17,7 @@ from loglens.llm.personal_data import find_personal_data
 from loglens.llm.repeated_passages import remove_repeated_passages
 from loglens.llm.secret_scan import find_secrets
 from loglens.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity
-from loglens.sources.tables import read_table, scratch_dir
+from loglens.sources.tables import path_exists, read_table, scratch_dir
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -79,13 +79,14 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as it comes back from web archives written for the purpose."""
-    files = warc.write_archives(read_table(spark, tables_dir, "pages"), scratch_dir(spark, "archives"))
-    paths = [row.path for row in files.select("path").collect()]
+    folder = scratch_dir(spark, "archives")
+    files = warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
     page_of = lambda column: F.regexp_extract(column, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
-    records = warc.read_archives(spark, paths).where("gap is null") if paths else spark.createDataFrame([], warc.COLUMNS)
-    return records.select(
-        page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_of("refers_to").alias("refers_to")
+    records = warc.read_archives(spark, folder) if path_exists(spark, folder) else spark.createDataFrame([], warc.COLUMNS)
+    records = records.where("gap is null").select(
+        "path", page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_of("refers_to").alias("refers_to")
     )
+    return warc.from_files(records, files).drop("path")
 
 
 def benchmark_items_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

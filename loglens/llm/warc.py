@@ -164,6 +164,16 @@ def salvage(data: bytes) -> Iterator[Piece]:
         yield Piece(gap, len(data) - gap, gap=reason)
 
 
+def _store(folder: str) -> tuple[pa.fs.FileSystem, str]:
+    """The file system of ``folder``, and its path there."""
+    if not re.match(r"[a-z][a-z0-9+.-]*:", folder, re.I):
+        return pa.fs.LocalFileSystem(), folder
+    try:
+        return pa.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"archives cannot be written to {folder}: use a file:, hdfs:, s3a:, gs: or abfss: folder") from error
+
+
 def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url", body_column: str = "html") -> DataFrame:
     """Write one record per page into gzip-compressed archive files in ``folder``, a path all executors share.
 
@@ -171,8 +181,10 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     ``revisit`` records that refer to it and leave the body out.  Null bodies count as empty, and null urls as
     ``urn:page:<id>``.  Rows that repeat both the id and the body of a response are responses too.  Pages with a
     null id come after all others.  Returns ``path`` and ``n_records`` of the files of completed tasks only; a
-    task that is run again writes files of its own, which take no part unless it completes.
+    task that is run again writes files of its own, which take no part unless it completes.  A folder in a kind
+    of storage that cannot be written to raises ``ValueError`` before any work is done.
     """
+    _store(folder)
     rows = pages.select(
         F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.coalesce(F.col(body_column), F.lit("")).alias("body")
     ).withColumn("digest", F.sha1(F.encode("body", "UTF-8")))
@@ -180,7 +192,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     rows = rows.join(first, "digest").select("id", "url", "first", "body")
 
     def write(batches):
-        store, root = pa.fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (pa.fs.LocalFileSystem(), folder)
+        store, root = _store(folder)
         store.create_dir(root, recursive=True)
         task, number, out, size, records = f"{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}", 0, None, 0, 0
         for batch in batches:
@@ -253,6 +265,15 @@ def read_archives(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.format("binaryFile").load(paths).select("path", "content").mapInArrow(read, COLUMNS)
 
 
+def from_files(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``records`` of a folder that are in one of ``files`` (column ``path``), as ``write_archives`` returns them.
+
+    Both sides stay on the executors.  Select the needed columns first: those are what is shuffled.
+    """
+    name = F.substring_index("path", "/", -1).alias("archive_name")
+    return records.select("*", name).join(files.select(name), "archive_name", "left_semi").drop("archive_name")
+
+
 def _row(path: str, piece: Piece) -> dict:
     found, row = piece.headers, {"path": path, "offset": piece.offset, "length": piece.length, "gap": piece.gap}
     if piece.gap:
