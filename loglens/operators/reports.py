@@ -518,3 +518,23 @@ def automated_share_by_day(records: DataFrame, scores: DataFrame, reviews: DataF
         (total(automated) / F.sum("views")).alias("automated_share"),
         total(F.col("is_automated") != automated).alias("misjudged_views"),
     )
+
+
+def browser_versions(records: DataFrame, line: str = "value") -> DataFrame:
+    """Page views and clients per product and major version named anywhere in the whole user agent.
+
+    Columns: ``product``, ``major_version``, ``page_views``, ``clients`` (distinct addresses) and ``share`` of all valid
+    requests.  ``Safari/537.36`` names version 537 of Safari.  An agent names several products, so shares do not
+    add up to 1; one that repeats a product counts once.  Needs the raw line, where the agent is the third quoted text.
+    """
+    pieces = F.split(F.get(F.split(line, '"'), F.lit(5)), "[ ,;()]")
+    named = F.filter(pieces, lambda x: x.rlike("^[^/]+/[0-9]"))
+    product = lambda x: F.struct(F.substring_index(x, "/", 1).alias("product"), F.regexp_extract(x, "^[^/]+/([0-9]+)", 1).alias("major_version"))
+    # A row without a product stands for the request itself, so the total comes from the same pass.
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("product"), F.lit(None).cast("string").alias("major_version")))
+    products = F.concat(itself, F.coalesce(F.array_distinct(F.transform(named, product)), F.array()))
+    views = records.where(F.col("valid")).select("remote_addr", F.explode(products).alias("named")).select("remote_addr", "named.*")
+    by_client = views.groupBy("product", "major_version", "remote_addr").agg(F.count(F.lit(1)).alias("n"))
+    counts = by_client.groupBy("product", "major_version").agg(F.sum("n").alias("page_views"), F.count("remote_addr").alias("clients")).checkpoint()
+    total = counts.where("product is null").select("page_views").first()
+    return counts.where("product is not null").withColumn("share", F.col("page_views") / F.lit(total[0] if total else 1))

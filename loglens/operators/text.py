@@ -6,7 +6,7 @@ partial aggregation, so frequent words are combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.text import tokens
@@ -59,3 +59,33 @@ def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
         counts.withColumn("_all", F.lit(0)), ["_all"], [F.desc("occurrences"), F.asc("word")], n
     )
     return ranked.select(F.col("rank").cast("int").alias("rank"), "word", "occurrences")
+
+
+def word_collocations(df: DataFrame, col: str = "value", least_occurrences: int = 5, least_evidence: float = 10.83) -> DataFrame:
+    """Pairs of neighbouring words that occur more often than chance would have it.
+
+    Columns: ``first_word``, ``second_word``, ``occurrences``, ``expected`` and ``log_likelihood``, the G statistic of
+    the pair's two-by-two table; 10.83 is exceeded by chance once in a thousand.  Pairs never cross rows of ``df``.
+    All pairs enter the totals; only frequent ones are then weighed.
+    """
+    words_of = tokens(F.col(col))
+    pairs = F.zip_with(words_of, F.slice(words_of, 2, F.size(words_of)), lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
+    found = df.where(F.size(words_of) > 1).select(F.explode(pairs).alias("pair")).select("pair.*").where("second_word is not null")
+    counts = found.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("occurrences")).checkpoint()
+    total = float(counts.agg(F.sum("occurrences")).first()[0] or 0)
+    firsts = counts.groupBy("first_word").agg(F.sum("occurrences").cast("double").alias("_first"))
+    seconds = counts.groupBy("second_word").agg(F.sum("occurrences").cast("double").alias("_second"))
+    frequent = counts.where(F.col("occurrences") >= least_occurrences).join(firsts, "first_word").join(seconds, "second_word")
+    both, first, second = F.col("occurrences").cast("double"), F.col("_first"), F.col("_second")
+
+    def part(count: Column, row: Column, column: Column) -> Column:
+        return F.when(count > 0, count * F.ln(count * total / (row * column))).otherwise(0.0)
+
+    evidence = 2 * (
+        part(both, first, second)
+        + part(first - both, first, total - second)
+        + part(second - both, total - first, second)
+        + part(total - first - second + both, total - first, total - second)
+    )
+    weighed = frequent.select("first_word", "second_word", "occurrences", (first * second / F.lit(total)).alias("expected"), evidence.alias("log_likelihood"))
+    return weighed.where((F.col("occurrences") > F.col("expected")) & (F.col("log_likelihood") >= least_evidence))

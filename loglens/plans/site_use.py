@@ -1,4 +1,4 @@
-"""Queries about how a site is used: bursts, click paths, returning clients, slow pages and broken links."""
+"""Queries about how a site is used: bursts, click paths, returning and concurrent visitors, browsers, slow pages and broken links."""
 
 from __future__ import annotations
 
@@ -9,9 +9,12 @@ from loglens.operators import reports as rp
 from loglens.operators import visits
 from loglens.operators.records import ensure
 from loglens.plans.log_reports import access_records
-from loglens.plans.shipping import deduplicated_records, session_requests
+from loglens.plans.shipping import client_sessions, deduplicated_records, session_requests
 from loglens.sources.tables import checkpoint_root
 
+#: From a search to a product, the cart and the login.
+PURCHASE_STEPS = ("/search", "/product/", "/cart", "/login")
+
 
 def client_request_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most requests each client sends within any 60 seconds, refused ones included; for setting rate limits."""
@@ -38,3 +41,21 @@ def response_times_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages that refer visitors to a path the servers answer with 404."""
     return rp.broken_links(access_records(spark, tables_dir))
+
+
+def concurrent_sessions_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most visitors on the site at the same moment, hour by hour; for planning server capacity."""
+    checkpoint_root(spark)
+    return visits.concurrent_sessions(client_sessions(spark, tables_dir))
+
+
+def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many visitors get from searching to a product, the cart and the login, and how long each step takes."""
+    checkpoint_root(spark)
+    return visits.conversion_funnel(session_requests(spark, tables_dir), PURCHASE_STEPS)
+
+
+def browser_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which browsers and other programs visitors use, and in which major versions."""
+    checkpoint_root(spark)
+    return rp.browser_versions(access_records(spark, tables_dir, keep_line=True))

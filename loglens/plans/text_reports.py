@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import sketches as sk
 from loglens.operators import text as tx
-from loglens.sources.tables import read_table
+from loglens.sources.tables import checkpoint_root, read_table
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,3 +62,9 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens making up at least 1/1000 of all tokens, counted within 1/4000 of the total."""
     words = tx.words(text_lines(spark, tables_dir))
     return sk.heavy_hitters(words, "word", support=1 / 1000, epsilon=1 / 4000)
+
+
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names and fixed phrases: pairs of neighbouring words far more frequent than chance would have it."""
+    checkpoint_root(spark)
+    return tx.word_collocations(text_lines(spark, tables_dir))

@@ -30,7 +30,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             s = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
-        out[col] = s.astype(object).where(s.notna(), None).map(lambda v: v.tolist() if isinstance(v, np.ndarray) else v)
+        values = [v.tolist() if isinstance(v, np.ndarray) else v for v in s.astype(object).where(s.notna(), None)]
+        out[col] = pd.Series(values, dtype=object)  # keeps nulls beside numbers as None
     return out
 
 
