@@ -9,8 +9,10 @@ import numpy as np
 
 from loglens.operators import districts as ds
 from loglens.operators import graph as gr
+from loglens.operators import models as ml
 from loglens.operators import sessions as ss
 from loglens.operators import sketches as sk
+from loglens.operators.records import parse_access_log
 
 
 def test_heavy_hitters_bounds(spark):
@@ -142,3 +144,33 @@ def test_range_check_finds_problems(spark):
         (10, "inverted", None), (400, "out_of_range", None), (100, "overlap", 150), (100, "overlap", 200),
         (400, "overlap", 1000),
     ])
+
+
+def _client_records(spark):
+    # Invented log rows, made up for this test: one busy client, quiet ones, one without a valid row.
+    line = '{a} - - [0{d}/Mar/2024:1{h}:00:00 +0000] "GET /p{p}?q=1 HTTP/1.1" {s} 5 "-" "curl/8.{h} x"'
+    rows = [line.format(a="10.0.0.1", d=1 + i % 7, h=i % 10, p=i, s=200) for i in range(60)]
+    rows += [line.format(a=f"10.0.1.{i % 9}", d=1 + i % 3, h=i % 4, p=i % 5, s=200) for i in range(40)]
+    rows += [line.format(a="10.0.2.1", d=1, h=1, p=1, s=404), "short line"]
+    return parse_access_log(spark.createDataFrame([(r,) for r in rows], "value string"))
+
+
+def test_client_features_hold_the_sketches_of_one_client_at_a_time(spark):
+    plan = ml.client_features(_client_records(spark))._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct(" in line and "Aggregate(" in line]
+    assert sketches and all("SortAggregate(" in line for line in sketches)
+
+
+def test_busy_clients_have_the_same_features_as_quiet_ones(spark, monkeypatch):
+    records = _client_records(spark)
+    quiet = {r["remote_addr"]: r for r in ml.client_features(records).collect()}
+    monkeypatch.setattr(ml, "BUSY_CLIENT_ROWS", 20)
+    assert {r["remote_addr"]: r for r in ml.client_features(records).collect()} == quiet
+    assert len(quiet) == 10 and quiet["10.0.0.1"]["active_days"] == 7
+    assert quiet["10.0.0.1"]["path_diversity"] == 1.0
+
+
+def test_features_for_models_have_one_partition_per_core(spark):
+    features = ml.kept_for_models(ml.client_features(_client_records(spark)))
+    assert features.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    features.unpersist()
