@@ -213,23 +213,23 @@ def client_sessions(
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checkpoint_root(spark)
-        lines_once = dedupe_access_lines(batch).checkpoint()
-        fresh = lines_once
+        fresh = dedupe_access_lines(batch)
         if path_exists(spark, keys_table):
             seen = spark.read.schema("file_name string, line_no bigint, batch_id bigint, file_bucket int").parquet(keys_table)
-            seen = in_partitions(seen, "file_bucket", partition_values(with_file_bucket(lines_once), "file_bucket"))
+            seen = in_partitions(seen, "file_bucket", partition_values(with_file_bucket(batch), "file_bucket"))
             fresh = fresh.join(seen.where(F.col("batch_id") < batch_id).select(*LINE_KEY), LINE_KEY, "left_anti")
-        fresh = fresh.checkpoint()
-        # Keys are partitioned by file bucket and tagged with their batch: a replay ignores its own
-        # earlier attempt, and a repeated key row changes no anti-join.
-        keys = with_file_bucket(fresh.select("file_name", "line_no", F.lit(batch_id).cast("bigint").alias("batch_id")))
-        keys.write.mode("append").partitionBy("file_bucket").parquet(keys_table)
-        records = ensure(
-            parse_access_log(fresh.withColumnRenamed("first_arrived_at", "arrived_at"), with_zone=True)
-            .where(F.col("valid")),
+        parsed = ensure(
+            parse_access_log(fresh.withColumnRenamed("first_arrived_at", "arrived_at"), with_zone=True),
             "event_instant",
             "bytes_sent",
         )
+        # Stored once, without the text of the lines: sessions need only who, when and how much.
+        fresh = parsed.select(*LINE_KEY, "valid", "remote_addr", "event_instant", "bytes_sent").checkpoint()
+        # Keys are partitioned by file bucket and tagged with their batch: a replay ignores its own
+        # earlier attempt, and a repeated key row changes no anti-join.
+        keys = with_file_bucket(fresh.select(*LINE_KEY, F.lit(batch_id).cast("bigint").alias("batch_id")))
+        keys.write.mode("append").partitionBy("file_bucket").parquet(keys_table)
+        records = fresh.where(F.col("valid"))
         new_pieces = request_pieces(records)
         pieces = new_pieces
         if path_exists(spark, sessions_table):
