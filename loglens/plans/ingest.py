@@ -155,16 +155,22 @@ def stored_keys_for(
     stored tables.
     """
     frames = []
-    if path_exists(spark, table_path):
-        days = partition_values(batch_records.where(F.col("valid")), "day")
-        stored = in_partitions(read_parsed_table(spark, table_path), "day", days)
-        frames.append(stored.select(*LINE_KEY))
-    if path_exists(spark, quarantine_path):
-        buckets = partition_values(with_file_bucket(batch_records.where(~F.col("valid"))), "file_bucket")
+    in_table, in_quarantine = path_exists(spark, table_path), path_exists(spark, quarantine_path)
+    if not (in_table or in_quarantine):
+        return None
+    # Days of valid lines and file buckets of invalid ones, both few by design, found in one pass.
+    places = with_file_bucket(batch_records).select(
+        "valid",
+        F.when(F.col("valid"), F.col("day")).alias("day"),
+        F.when(~F.col("valid"), F.col("file_bucket")).alias("file_bucket"),
+    ).distinct().collect()
+    if in_table:
+        days = [r["day"] for r in places if r["valid"]]
+        frames.append(in_partitions(read_parsed_table(spark, table_path), "day", days).select(*LINE_KEY))
+    if in_quarantine:
+        buckets = [r["file_bucket"] for r in places if not r["valid"]]
         quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
         frames.append(in_partitions(quarantine, "file_bucket", buckets).select(*LINE_KEY))
-    if not frames:
-        return None
     return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
 
 
