@@ -82,9 +82,13 @@ def _write_split(records: DataFrame, table_path: str, quarantine_path: str, mode
     """
     valid = records.where(F.col("valid")).select(*PARSED_COLUMNS)
     valid.repartitionByRange("day", *LINE_KEY).write.mode(mode).partitionBy("day").parquet(table_path)
-    invalid = records.where(~F.col("valid")).select("file_name", "line_no", "first_arrived_at", "value", "reason")
-    invalid = with_file_bucket(invalid).repartitionByRange("file_bucket", *LINE_KEY)
-    invalid.write.mode(mode).partitionBy("file_bucket").parquet(quarantine_path)
+    _write_quarantine(records.where(~F.col("valid")), quarantine_path, mode)
+
+
+def _write_quarantine(invalid: DataFrame, quarantine_path: str, mode: str) -> None:
+    kept = invalid.select("file_name", "line_no", "first_arrived_at", "value", "reason")
+    kept = with_file_bucket(kept).repartitionByRange("file_bucket", *LINE_KEY)
+    kept.write.mode(mode).partitionBy("file_bucket").parquet(quarantine_path)
 
 
 def read_parsed_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -143,35 +147,12 @@ def in_partitions(df: DataFrame, column: str, values: list) -> DataFrame:
     return df.where(cond)
 
 
-def stored_keys_for(
-    spark: SparkSession, table_path: str, quarantine_path: str, batch_records: DataFrame
-) -> DataFrame | None:
-    """(file_name, line_no) of lines already stored that could repeat a line of the batch.
-
-    All copies of a line carry the same text, hence the same parsed day and
-    file name.  The record table is partitioned by day and the quarantine by
-    a hash bucket of the file name, and each is read only for the batch's days or buckets, as a
-    literal partition filter: the check grows with the batch, not with the
-    stored tables.
-    """
-    frames = []
-    in_table, in_quarantine = path_exists(spark, table_path), path_exists(spark, quarantine_path)
-    if not (in_table or in_quarantine):
-        return None
-    # Days of valid lines and file buckets of invalid ones, both few by design, found in one pass.
-    places = with_file_bucket(batch_records).select(
-        "valid",
-        F.when(F.col("valid"), F.col("day")).alias("day"),
-        F.when(~F.col("valid"), F.col("file_bucket")).alias("file_bucket"),
-    ).distinct().collect()
-    if in_table:
-        days = [r["day"] for r in places if r["valid"]]
-        frames.append(in_partitions(read_parsed_table(spark, table_path), "day", days).select(*LINE_KEY))
-    if in_quarantine:
-        buckets = [r["file_bucket"] for r in places if not r["valid"]]
-        quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
-        frames.append(in_partitions(quarantine, "file_bucket", buckets).select(*LINE_KEY))
-    return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+def new_lines(lines: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Parsed records of the lines whose key is not in ``stored``, each once, with its first arrival."""
+    deduped = dedupe_access_lines(lines)
+    if stored is not None:
+        deduped = deduped.join(stored.select(*LINE_KEY), LINE_KEY, "left_anti")
+    return parse_deduplicated(deduped)
 
 
 def append_new_lines(
@@ -185,25 +166,42 @@ def append_new_lines(
     themselves are the record of what was ingested, so replaying a batch after
     a crash at any point adds exactly the lines the crash left out.
 
-    Returns the parsed lines of the whole batch (stored before or not),
-    persisted; the caller unpersists them.  Persisting is enough here: the
-    batch's lines recompute identically, and the new lines are only read while
-    the record-table append is uncommitted, or, for the quarantine write, for
-    invalid lines, whose keys that append never adds.
+    All copies of a line carry the same text, hence the same validity, day and
+    file name.  So valid lines are only compared with the record table, and
+    invalid ones with the quarantine, and of each only the batch's days or file
+    buckets are read, as a literal partition filter.  The two kinds are told
+    apart before the copies are brought together: the text of a valid line is
+    shuffled once, and records are written where their copies met.
+
+    Returns the places the batch's lines belong to, stored before or not: distinct
+    ``valid``, ``day`` (of valid lines) and ``file_bucket`` (of invalid ones).
     """
     if erased_path is not None and path_exists(spark, erased_path):
         batch = without_clients(batch, spark.read.parquet(erased_path))
-    batch_records = parse_deduplicated(dedupe_access_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
-    fresh = batch_records
-    known = stored_keys_for(spark, table_path, quarantine_path, batch_records)
-    if known is not None:
-        fresh = batch_records.join(known, LINE_KEY, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write_split(fresh, table_path, quarantine_path, "append")
-    finally:
-        if fresh is not batch_records:
-            fresh.unpersist()
-    return batch_records
+    lines = parse_access_log(batch, keep_line=True)
+    valid, invalid = lines.where(F.col("valid")), lines.where(~F.col("valid"))
+    # Calendar days and file buckets are few by design.
+    places = with_file_bucket(ensure(lines, "day")).select(
+        "valid",
+        F.when(F.col("valid"), F.col("day")).alias("day"),
+        F.when(~F.col("valid"), F.col("file_bucket")).alias("file_bucket"),
+    ).distinct()
+    found = places.collect()
+    days = [r["day"] for r in found if r["valid"]]
+    buckets = [r["file_bucket"] for r in found if not r["valid"]]
+    if days:
+        stored = None
+        if path_exists(spark, table_path):
+            stored = in_partitions(read_parsed_table(spark, table_path), "day", days)
+        records = new_lines(valid, stored).select(*PARSED_COLUMNS)
+        records.write.mode("append").partitionBy("day").parquet(table_path)
+    if buckets:
+        stored = None
+        if path_exists(spark, quarantine_path):
+            quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+            stored = in_partitions(quarantine, "file_bucket", buckets)
+        _write_quarantine(new_lines(invalid, stored), quarantine_path, "append")
+    return spark.createDataFrame(found, places.schema)
 
 
 def completed_batches(spark: SparkSession, ledger_path: str) -> DataFrame | None:
@@ -249,15 +247,12 @@ def ingest_batch(
     done = last_completed_batch(spark, ledger_path)
     if done is not None and batch_id <= done:
         return False
-    batch_records = append_new_lines(spark, batch, table_path, quarantine_path, erased_path)
-    try:
-        if summary_path is not None:
-            # Days of all the batch's valid lines, stored now or by a crashed
-            # earlier attempt, so a redo still refreshes them.
-            touched = batch_records.where(F.col("valid") & F.col("day").isNotNull()).select("day").distinct()
-            upsert_daily_summary(spark, table_path, summary_path, touched)
-    finally:
-        batch_records.unpersist()
+    places = append_new_lines(spark, batch, table_path, quarantine_path, erased_path)
+    if summary_path is not None:
+        # Days of all the batch's valid lines, stored now or by a crashed
+        # earlier attempt, so a redo still refreshes them.
+        touched = places.where(F.col("valid") & F.col("day").isNotNull()).select("day").distinct()
+        upsert_daily_summary(spark, table_path, summary_path, touched)
     record_batch(spark, ledger_path, batch_id)
     return True
 

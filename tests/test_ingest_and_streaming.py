@@ -53,6 +53,30 @@ def test_batches_with_restart_equal_whole_ingest(spark, tmp_dir):
     assert summary == {"2024-03-01": (40, sum(range(1, 41)), 5)}
 
 
+def test_new_lines_meet_their_copies_in_one_shuffle_of_the_text(spark):
+    lines = _lines(spark).where("value != 'bad'")
+    # Made up for this test: line 1 was stored before.
+    stored = spark.createDataFrame([("h/access.log-20240301", 1)], "file_name string, line_no bigint")
+    fresh = ingest.new_lines(lines, stored.hint("merge"))
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the lines, and the keys of the stored ones
+    assert "rangepartitioning" not in plan
+    assert sorted(r["line_no"] for r in fresh.collect()) == list(range(2, 41))
+
+
+def test_a_batch_is_appended_without_caching_its_lines(spark, tmp_dir, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the lines of a batch were cached")
+
+    lines = _lines(spark)
+    monkeypatch.setattr(type(lines), "persist", refuse)
+    for _ in range(2):
+        places = ingest.append_new_lines(spark, lines, f"{tmp_dir}/t", f"{tmp_dir}/q")
+        assert {(r["valid"], r["day"]) for r in places.collect()} == {(True, "2024-03-01"), (False, None)}
+    assert ingest.read_parsed_table(spark, f"{tmp_dir}/t").count() == 40
+    assert ingest.read_quarantine(spark, f"{tmp_dir}/q").count() == 1
+
+
 def test_word_count_store_counts_each_file_once(spark, tmp_dir):
     lines = spark.createDataFrame(
         [("f1", "a b"), ("f2", "b c"), ("f3", "c c a")], "file_name string, value string"
