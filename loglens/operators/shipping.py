@@ -16,9 +16,12 @@ LINE_KEY = ["file_name", "line_no"]
 ONE_HOUR_MICROS = 3_600_000_000
 
 
-def dedupe_access_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no): its text, first arrival and number of copies."""
-    return lines.groupBy(*LINE_KEY).agg(
+def dedupe_access_lines(lines: DataFrame, *same: str) -> DataFrame:
+    """One row per (file_name, line_no): its text, first arrival and number of copies.
+
+    Columns named in ``same``, which are equal for all copies of a line, are kept.
+    """
+    return lines.groupBy(*same, *LINE_KEY).agg(
         F.min("value").alias("value"),
         F.min("arrived_at").alias("first_arrived_at"),
         F.count(F.lit(1)).alias("copies"),

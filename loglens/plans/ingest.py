@@ -10,7 +10,10 @@ ledger of completed batches tells a restarted run where to resume.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -147,14 +150,60 @@ def in_partitions(df: DataFrame, column: str, values: list) -> DataFrame:
     return df.where(cond)
 
 
-def new_lines(lines: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Parsed records of the lines whose key is not in ``stored``, each once, with its first arrival."""
-    deduped = dedupe_access_lines(lines)
+# Lines of one partition (a day or file bucket) that are brought together in one task, and so stored in one file.
+SLICE_LINES = 50_000
+
+
+def in_slices(df: DataFrame, partition: str, lines: dict, *columns: str) -> DataFrame:
+    """``columns`` and the key of each row, with the rows of a ``slice`` brought together.
+
+    A slice holds lines of one value of ``partition`` only, about SLICE_LINES of them where ``lines`` gives the
+    number per value.  So a day with few lines is stored in one file, and a busy day is shared among tasks.
+    """
+    value = F.coalesce(F.col(partition).cast("string"), F.lit(""))
+    slices = F.create_map(*[
+        F.lit(x) for v, n in lines.items() for x in ("" if v is None else str(v), -(-n // SLICE_LINES))
+    ])
+    number = F.pmod(F.xxhash64(*LINE_KEY), F.try_element_at(slices, value))
+    return df.select(F.xxhash64(value, number).alias("slice"), *LINE_KEY, *columns).repartition("slice")
+
+
+def new_lines(lines: DataFrame, stored: DataFrame | None, *same: str) -> DataFrame:
+    """Parsed records of the lines whose key is not in ``stored``, each once, with its first arrival.
+
+    ``same`` names further columns of both that are equal for all copies of a line.
+    """
+    key = [*same, *LINE_KEY]
+    deduped = dedupe_access_lines(lines, *same)
     if stored is not None:
-        deduped = deduped.join(stored.select(*LINE_KEY), LINE_KEY, "left_anti")
+        deduped = deduped.join(stored.select(*key), key, "left_anti")
     return parse_deduplicated(deduped)
 
 
+@contextmanager
+def _joins_within_slices(spark: SparkSession):
+    """Let joins use slices as they lie, though a slice is only part of the join key, instead of shuffling again."""
+    name = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _append_new(lines: DataFrame, partition: str, counts: dict, path: str, schema: T.StructType) -> None:
+    """Add the lines whose key is not stored yet to the table at ``path``, partitioned by ``partition``."""
+    if not counts:
+        return
+    spark, stored = lines.sparkSession, None
+    if path_exists(spark, path):
+        stored = in_partitions(spark.read.schema(schema).parquet(path), partition, list(counts))
+        stored = in_slices(stored, partition, counts)
+    fresh = new_lines(in_slices(lines, partition, counts, "arrived_at", "value"), stored, "slice")
+    with_file_bucket(fresh).select(*schema.names).write.mode("append").partitionBy(partition).parquet(path)
+
+
 def append_new_lines(
     spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str, erased_path: str | None = None
 ) -> DataFrame:
@@ -170,37 +219,37 @@ def append_new_lines(
     file name.  So valid lines are only compared with the record table, and
     invalid ones with the quarantine, and of each only the batch's days or file
     buckets are read, as a literal partition filter.  The two kinds are told
-    apart before the copies are brought together: the text of a valid line is
-    shuffled once, and records are written where their copies met.
+    apart before the copies are brought together: the text of a line is
+    shuffled once, and lines are written where their copies met.  Copies meet
+    in slices of one day or file bucket, so that a batch adds few files to each,
+    and later batches have few to read.  Both tables are written at the same time.
 
     Returns the places the batch's lines belong to, stored before or not: distinct
-    ``valid``, ``day`` (of valid lines) and ``file_bucket`` (of invalid ones).
+    ``valid``, ``day`` (of valid lines) and ``file_bucket`` (of invalid ones), with
+    the number of ``lines``, copies included.
     """
     if erased_path is not None and path_exists(spark, erased_path):
         batch = without_clients(batch, spark.read.parquet(erased_path))
     lines = parse_access_log(batch, keep_line=True)
+    lines = with_file_bucket(ensure(lines, "day"))
     valid, invalid = lines.where(F.col("valid")), lines.where(~F.col("valid"))
     # Calendar days and file buckets are few by design.
-    places = with_file_bucket(ensure(lines, "day")).select(
+    places = lines.groupBy(
         "valid",
         F.when(F.col("valid"), F.col("day")).alias("day"),
         F.when(~F.col("valid"), F.col("file_bucket")).alias("file_bucket"),
-    ).distinct()
+    ).agg(F.count(F.lit(1)).alias("lines"))
     found = places.collect()
-    days = [r["day"] for r in found if r["valid"]]
-    buckets = [r["file_bucket"] for r in found if not r["valid"]]
-    if days:
-        stored = None
-        if path_exists(spark, table_path):
-            stored = in_partitions(read_parsed_table(spark, table_path), "day", days)
-        records = new_lines(valid, stored).select(*PARSED_COLUMNS)
-        records.write.mode("append").partitionBy("day").parquet(table_path)
-    if buckets:
-        stored = None
-        if path_exists(spark, quarantine_path):
-            quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
-            stored = in_partitions(quarantine, "file_bucket", buckets)
-        _write_quarantine(new_lines(invalid, stored), quarantine_path, "append")
+    days = {r["day"]: r["lines"] for r in found if r["valid"]}
+    buckets = {r["file_bucket"]: r["lines"] for r in found if not r["valid"]}
+    append = inheritable_thread_target(lines.sparkSession)(_append_new)
+    with _joins_within_slices(lines.sparkSession), ThreadPoolExecutor(2) as pool:
+        appends = [
+            pool.submit(append, valid, "day", days, table_path, PARSED_SCHEMA),
+            pool.submit(append, invalid, "file_bucket", buckets, quarantine_path, QUARANTINE_SCHEMA),
+        ]
+    for done in appends:
+        done.result()
     return spark.createDataFrame(found, places.schema)
 
 

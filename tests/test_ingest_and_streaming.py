@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -64,6 +65,29 @@ def test_new_lines_meet_their_copies_in_one_shuffle_of_the_text(spark):
     assert sorted(r["line_no"] for r in fresh.collect()) == list(range(2, 41))
 
 
+def test_a_batch_adds_one_file_to_a_day_with_few_lines(spark, tmp_dir):
+    lines = _lines(spark).repartition(8)
+    later = lines.withColumn("line_no", F.col("line_no") + 100)
+    for n, batch in enumerate((lines, later.union(lines)), start=1):
+        ingest.append_new_lines(spark, batch, f"{tmp_dir}/t", f"{tmp_dir}/q")
+        for table, partition in (("t", "day=2024-03-01"), ("q", "file_bucket=*")):
+            assert len(glob.glob(f"{tmp_dir}/{table}/{partition}/*.parquet")) == n
+    assert ingest.read_parsed_table(spark, f"{tmp_dir}/t").count() == 80
+
+
+def test_slices_share_a_busy_day_and_are_joined_as_they_lie(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "SLICE_LINES", 10)
+    days = _lines(spark).where("value != 'bad'").withColumn("day", F.lit(None).cast("string"))
+    lines = ingest.in_slices(days, "day", {None: 42}, "arrived_at", "value")
+    assert 2 <= lines.select("slice").distinct().count() <= 5
+    stored = ingest.in_slices(days.where("line_no <= 30"), "day", {None: 42})
+    with ingest._joins_within_slices(spark):
+        fresh = ingest.new_lines(lines, stored.hint("merge"), "slice")
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert sorted(r["line_no"] for r in fresh.collect()) == list(range(31, 41))
+
+
 def test_a_batch_is_appended_without_caching_its_lines(spark, tmp_dir, monkeypatch):
     def refuse(*_):
         raise AssertionError("the lines of a batch were cached")
